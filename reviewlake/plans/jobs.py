@@ -25,29 +25,6 @@ def _counts(store: TableStore, tables) -> DataFrame:
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def build_rollups(raw: DataFrame) -> dict[str, DataFrame]:
-    """The three verified rollups from raw review rows, keyed by stored table name."""
-    clean = clean_for_rollups(raw)
-    return {
-        specs.PRODUCT_REVIEWS.name: aggregates.product_rating_stats(clean),
-        specs.CUSTOMER_REVIEWS.name: aggregates.customer_verified_totals(clean),
-        specs.MONTHLY_PRODUCT_TRENDS.name: aggregates.monthly_product_trends(clean),
-    }
-
-
-def build_serving(raw: DataFrame) -> dict[str, DataFrame]:
-    """The two detail tables and four daily count tables from raw review rows."""
-    clean = clean_for_serving(raw)
-    return {
-        specs.REVIEWS_BY_PRODUCT.name: detail_tables.reviews_by_product(clean),
-        specs.REVIEWS_BY_CUSTOMER.name: detail_tables.reviews_by_customer(clean),
-        specs.PRODUCT_REVIEW_COUNTS_BY_DATE.name: aggregates.daily_product_counts(clean),
-        specs.CUSTOMER_VERIFIED_REVIEW_COUNTS_BY_DATE.name: aggregates.daily_verified_counts(clean),
-        specs.CUSTOMER_HATERS_BY_DATE.name: aggregates.daily_hater_counts(clean),
-        specs.CUSTOMER_BACKERS_BY_DATE.name: aggregates.daily_backer_counts(clean),
-    }
-
-
 def rollup_job(raw: DataFrame, store: TableStore) -> DataFrame:
     """Clean once with the rollup rules, then replace the three rollup snapshots.
 
@@ -55,12 +32,12 @@ def rollup_job(raw: DataFrame, store: TableStore) -> DataFrame:
     """
     clean = clean_for_rollups(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = {
-            specs.PRODUCT_REVIEWS: aggregates.product_rating_stats(clean),
-            specs.CUSTOMER_REVIEWS: aggregates.customer_verified_totals(clean),
-            specs.MONTHLY_PRODUCT_TRENDS: aggregates.monthly_product_trends(clean),
-        }
-        for spec, df in tables.items():
+        tables = [
+            (specs.PRODUCT_REVIEWS, aggregates.product_rating_stats(clean)),
+            (specs.CUSTOMER_REVIEWS, aggregates.customer_verified_totals(clean)),
+            (specs.MONTHLY_PRODUCT_TRENDS, aggregates.monthly_product_trends(clean)),
+        ]
+        for spec, df in tables:
             store.replace(df, spec)
     finally:
         clean.unpersist()

@@ -269,3 +269,84 @@ def daily_top_customers_all_days(spark: SparkSession, data_dir: str) -> DataFram
         boards.select("board", "review_date", "customer_id", "review_count"), "customer_id", 10,
         partition_extra=("board",),
     )
+
+
+# -- load jobs ------------------------------------------------------------------
+def _new_store(spark: SparkSession):
+    from reviewlake.sources.store import TableStore, fresh_folder
+
+    return TableStore(spark, fresh_folder(spark, "store"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load into a fresh store: nine tables, one row count each."""
+    from reviewlake.plans import jobs
+
+    return jobs.full_refresh(read_feed(spark, data_dir), _new_store(spark))
+
+
+def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three rollups replaced in a fresh store, one row count each."""
+    from reviewlake.plans import jobs
+
+    return jobs.rollup_job(read_feed(spark, data_dir), _new_store(spark))
+
+
+def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six serving tables upserted into a fresh store, one row count each."""
+    from reviewlake.plans import jobs
+
+    return jobs.serving_job(read_feed(spark, data_dir), _new_store(spark))
+
+
+def reviews_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product review table exported as JSON lines, read back with its key columns."""
+    from reviewlake.plans.exports import export_reviews_json
+    from reviewlake.sources.store import fresh_folder
+
+    table = detail_tables.reviews_by_product(_serving(spark, data_dir))
+    return export_reviews_json(spark, table, fresh_folder(spark, "reviews-json"))
+
+
+# -- request log ----------------------------------------------------------------
+def _requests(spark, data_dir):
+    from reviewlake.sources.tables import API_REQUESTS, read_table
+
+    return read_table(spark, data_dir, API_REQUESTS)
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request with whether it can be answered, or why not; invalid ones quarantined."""
+    from reviewlake.operators import requests
+    from reviewlake.plans.quarantine import quarantine
+
+    checked = requests.request_validation(_requests(spark, data_dir))
+    stored = quarantine(spark, checked.where(~F.col("valid")), "invalid_requests")
+    return checked.where(F.col("valid")).unionByName(stored)
+
+
+def answer_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid product review request, in the lookup service's order."""
+    from reviewlake.operators import requests
+
+    parsed = requests.parse_requests(_requests(spark, data_dir))
+    table = detail_tables.reviews_by_product(_serving(spark, data_dir))
+    return requests.answer_product_requests(parsed, table)
+
+
+def answer_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid customer review request, newest reviews first."""
+    from reviewlake.operators import requests
+
+    parsed = requests.parse_requests(_requests(spark, data_dir))
+    table = detail_tables.reviews_by_customer(_serving(spark, data_dir))
+    return requests.answer_customer_requests(parsed, table)
+
+
+def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid daily ranking request."""
+    from reviewlake.operators import requests
+
+    parsed = requests.parse_requests(_requests(spark, data_dir))
+    boards = aggregates.all_board_counts(_serving(spark, data_dir))
+    return requests.answer_ranking_requests(parsed, boards)

@@ -51,10 +51,24 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
     def sort_columns(self) -> list[Column]:
+        """The full layout order: lookup key, then clustering order."""
         cols = [F.col(c).asc() for c in self.cluster_by]
         cols += [F.col(c).asc() if asc else F.col(c).desc() for c, asc in self.order]
         return cols
 
+    def range_columns(self) -> list[Column]:
+        """The layout order restricted to key columns.
+
+        Range-partitioning on these both lays files out in lookup order and
+        clusters every key in one partition, so a keyed merge after it needs
+        no second shuffle.
+        """
+        cols = [F.col(c).asc() for c in self.cluster_by if c in self.key]
+        cols += [F.col(c).asc() if asc else F.col(c).desc() for c, asc in self.order if c in self.key]
+        named = set(self.cluster_by) | {c for c, _ in self.order}
+        cols += [F.col(c).asc() for c in self.key if c not in named]
+        return cols
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
@@ -183,7 +197,11 @@ class TableStore:
 
     # -- writes -------------------------------------------------------------
     def _write(self, df: DataFrame, spec: TableSpec) -> None:
-        out = laid_out(df.select(*spec.columns), spec)
+        """Write ``df`` (already range-partitioned on the key) as the next version."""
+        out = df.select(*spec.columns)
+        if spec.month_folders:
+            out = out.withColumn("review_month", F.date_format("review_date", "yyyy-MM"))
+        out = out.sortWithinPartitions(*spec.sort_columns())
         writer = out.write.format(self.fmt).options(**self.options).mode("errorifexists")
         if spec.month_folders:
             writer = writer.partitionBy("review_month")
@@ -191,7 +209,7 @@ class TableStore:
 
     def replace(self, df: DataFrame, spec: TableSpec) -> None:
         """Snapshot sink: the table becomes exactly ``df``; no earlier row survives."""
-        self._write(df, spec)
+        self._write(df.repartitionByRange(*spec.range_columns()), spec)
 
     def upsert(self, df: DataFrame, spec: TableSpec, payload_order=None) -> None:
         """Keyed upsert sink: loaded rows replace stored rows with the same key; others stay.
@@ -199,23 +217,29 @@ class TableStore:
         Loaded rows sharing a key resolve to the greatest payload (in
         ``payload_order``, default the non-key columns in schema order).
         """
-        self._write(merge_by_key(self.read(spec), df, spec, payload_order), spec)
+        current = self.read(spec) if self.committed_versions(spec.name) else None
+        self._write(merge_by_key(current, df, spec, payload_order), spec)
 
 
-def merge_by_key(current: DataFrame, loaded: DataFrame, spec: TableSpec, payload_order=None) -> DataFrame:
+def merge_by_key(current: DataFrame | None, loaded: DataFrame, spec: TableSpec, payload_order=None) -> DataFrame:
     """``current`` with every key of ``loaded`` replaced by its loaded row.
 
-    One shuffle on the full key: both sides are tagged (stored 0, loaded 1) and
-    the greatest ``(tag, payload)`` per key wins, so the load always beats the
-    store and loaded duplicates resolve by payload.
+    Both sides are tagged (stored 0, loaded 1), range-partitioned on the key
+    (the table's layout order) and the greatest ``(tag, payload)`` per key
+    wins: the load always beats the store and loaded duplicates resolve by
+    payload.  The aggregate reuses the range partitioning, so the merge and
+    the layout share one shuffle.
     """
     payload = list(payload_order or [c for c in spec.columns if c not in spec.key])
-    tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(
-        loaded.select(*spec.columns, F.lit(1).alias("_load"))
-    )
+    tagged = loaded.select(*spec.columns, F.lit(1).alias("_load"))
+    if current is not None:
+        tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(tagged)
     winner = F.max(F.struct("_load", *payload)).alias("_w")
-    return tagged.groupBy(*spec.key).agg(winner).select(
-        *[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns]
+    return (
+        tagged.repartitionByRange(*spec.range_columns())
+        .groupBy(*spec.key)
+        .agg(winner)
+        .select(*[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns])
     )
 
 
@@ -225,20 +249,6 @@ def _with_month(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("review_month", StringType(), True)])
 
 
-def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Range-partition on the lookup key and clustering order, then sort each partition.
-
-    Range partitioning samples the full key, so a hot product is split across
-    several files in key order instead of landing in one.  Parquet min/max
-    statistics per row group then let a lookup skip most of the table.
-    """
-    sort_cols = spec.sort_columns()
-    out = df
-    if spec.month_folders:
-        out = out.withColumn("review_month", F.date_format("review_date", "yyyy-MM"))
-    return out.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-
-
 def json_export(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, dates as ``yyyy-MM-dd`` text and nulls kept as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option(
