@@ -350,3 +350,69 @@ def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = requests.parse_requests(_requests(spark, data_dir))
     boards = aggregates.all_board_counts(_serving(spark, data_dir))
     return requests.answer_ranking_requests(parsed, boards)
+
+
+# -- uploaded files ---------------------------------------------------------------
+def _ingested(spark, data_dir):
+    from reviewlake.plans.upload_ingest import UploadIngest
+    from reviewlake.sources.store import fresh_folder
+    from reviewlake.sources.tables import REVIEW_UPLOADS, read_table
+
+    ingest = UploadIngest(spark, fresh_folder(spark, "uploads"))
+    ingest.run(read_table(spark, data_dir, REVIEW_UPLOADS))
+    return ingest
+
+
+def upload_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed records of every uploaded CSV file, parsed by header name."""
+    return _ingested(spark, data_dir).records()
+
+
+def upload_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed records of uploaded CSV files, with position and reason."""
+    return _ingested(spark, data_dir).quarantine()
+
+
+def upload_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load run on the parsed records of the uploaded files, into a fresh store."""
+    from reviewlake.plans import jobs
+
+    records = _ingested(spark, data_dir).records()
+    return jobs.full_refresh(records, _new_store(spark))
+
+
+# -- corrections and incremental refresh ------------------------------------------
+def _resend_merge(spark, data_dir, spec, table_builder, payload, known_only):
+    from reviewlake.plans.resends import apply_resends
+    from reviewlake.sources.tables import REVIEW_RESENDS, read_table
+
+    store = _new_store(spark)
+    store.upsert(table_builder(_serving(spark, data_dir)), spec, payload)
+    apply_resends(store, spec, read_table(spark, data_dir, REVIEW_RESENDS), payload, known_only)
+    return store.read(spec)
+
+
+def resend_merge_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product review table after applying every correction batch, oldest first."""
+    from reviewlake.sources import specs
+
+    return _resend_merge(spark, data_dir, specs.REVIEWS_BY_PRODUCT, detail_tables.reviews_by_product,
+                         detail_tables.PRODUCT_TABLE_PAYLOAD, False)
+
+
+def resend_merge_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer review table after applying every correction batch, oldest first."""
+    from reviewlake.sources import specs
+
+    return _resend_merge(spark, data_dir, specs.REVIEWS_BY_CUSTOMER, detail_tables.reviews_by_customer,
+                         detail_tables.CUSTOMER_TABLE_PAYLOAD, True)
+
+
+def incremental_daily_counts_refresh(spark: SparkSession, data_dir: str, cutoffs=None) -> DataFrame:
+    """The four daily boards refreshed load by load (default: one load per arrival quarter)."""
+    from reviewlake.plans.incremental import quarter_cutoffs, refresh_by_cutoffs
+
+    feed = read_feed(spark, data_dir)
+    if cutoffs is None:
+        cutoffs = quarter_cutoffs(feed)
+    return refresh_by_cutoffs(_new_store(spark), feed, cutoffs)
