@@ -416,3 +416,87 @@ def incremental_daily_counts_refresh(spark: SparkSession, data_dir: str, cutoffs
     if cutoffs is None:
         cutoffs = quarter_cutoffs(feed)
     return refresh_by_cutoffs(_new_store(spark), feed, cutoffs)
+
+
+# -- streams ------------------------------------------------------------------------
+def _stream_run(spark, label):
+    from reviewlake.sources.store import TableStore, fresh_folder
+
+    root = fresh_folder(spark, label)
+    return TableStore(spark, f"{root}/store"), f"{root}/checkpoint", root
+
+
+def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer review table kept current while the feed is read as a stream."""
+    from reviewlake.sources.tables import REVIEW_FEED, table_path
+    from reviewlake.streaming.review_table import customer_table, start_customer_table_stream
+    from reviewlake.streaming.sources import parquet_stream, run_to_end
+
+    store, checkpoint, _ = _stream_run(spark, "stream-reviews")
+    run_to_end(start_customer_table_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
+    return customer_table(store)
+
+
+def daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four daily count boards kept current while the feed is read as a stream."""
+    from reviewlake.plans.incremental import BOARD_COUNTS
+    from reviewlake.sources.tables import REVIEW_FEED, table_path
+    from reviewlake.streaming.daily_counts import start_daily_counts_stream
+    from reviewlake.streaming.sources import parquet_stream, run_to_end
+
+    store, checkpoint, _ = _stream_run(spark, "stream-counts")
+    run_to_end(start_daily_counts_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
+    return store.read(BOARD_COUNTS)
+
+
+def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product verified totals and mean ratings kept current from the feed stream."""
+    from reviewlake.sources import specs
+    from reviewlake.sources.tables import REVIEW_FEED, table_path
+    from reviewlake.streaming.rollups import start_rollup_stream
+    from reviewlake.streaming.sources import parquet_stream, run_to_end
+
+    store, checkpoint, _ = _stream_run(spark, "stream-rollups")
+    run_to_end(start_rollup_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
+    return store.read(specs.PRODUCT_REVIEWS)
+
+
+def daily_top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's ten most reviewed products kept current from the feed stream."""
+    from reviewlake.sources.tables import REVIEW_FEED, table_path
+    from reviewlake.streaming.daily_counts import DAILY_TOP_PRODUCTS, start_daily_top_products_stream
+    from reviewlake.streaming.sources import parquet_stream, run_to_end
+
+    store, checkpoint, _ = _stream_run(spark, "stream-top-products")
+    run_to_end(
+        start_daily_top_products_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint)
+    )
+    return store.read(DAILY_TOP_PRODUCTS)
+
+
+def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ranking requests answered as the request log streams in, against stored daily counts."""
+    from reviewlake.operators.requests import positioned_boards
+    from reviewlake.plans import jobs
+    from reviewlake.sources import specs
+    from reviewlake.sources.tables import API_REQUESTS, table_path
+    from reviewlake.streaming.requests import answers, start_ranking_request_stream
+    from reviewlake.streaming.sources import parquet_stream, run_to_end
+
+    store, checkpoint, root = _stream_run(spark, "stream-requests")
+    jobs.serving_job(read_feed(spark, data_dir), store)
+    boards = None
+    for board, (spec, id_column) in specs.DAILY_TABLE_BY_BOARD.items():
+        other = "customer_id" if id_column == "product_id" else "product_id"
+        other_type = "bigint" if other == "customer_id" else "string"
+        rows = store.read(spec).select(
+            F.lit(board).alias("board"), "review_date", F.col(id_column),
+            F.lit(None).cast(other_type).alias(other), "review_count",
+        ).select("board", "review_date", "product_id", "customer_id", "review_count")
+        boards = rows if boards is None else boards.unionByName(rows)
+    positioned_path = f"{root}/positioned_boards"
+    positioned_boards(boards).drop("_idx").write.parquet(positioned_path)
+    positioned = spark.read.parquet(positioned_path)
+    requests_stream = parquet_stream(spark, table_path(data_dir, API_REQUESTS))
+    run_to_end(start_ranking_request_stream(requests_stream, positioned, f"{root}/out", checkpoint))
+    return answers(spark, f"{root}/out")

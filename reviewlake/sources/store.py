@@ -211,17 +211,22 @@ class TableStore:
         """Snapshot sink: the table becomes exactly ``df``; no earlier row survives."""
         self._write(df.repartitionByRange(*spec.range_columns()), spec)
 
-    def upsert(self, df: DataFrame, spec: TableSpec, payload_order=None) -> None:
+    def upsert(self, df: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True) -> None:
         """Keyed upsert sink: loaded rows replace stored rows with the same key; others stay.
 
         Loaded rows sharing a key resolve to the greatest payload (in
-        ``payload_order``, default the non-key columns in schema order).
+        ``payload_order``, default the non-key columns in schema order).  With
+        ``loaded_wins=False`` stored and loaded rows compete on the payload
+        order alone (for example an arrival time placed first), so the result
+        does not depend on the order loads come in.
         """
         current = self.read(spec) if self.committed_versions(spec.name) else None
-        self._write(merge_by_key(current, df, spec, payload_order), spec)
+        self._write(merge_by_key(current, df, spec, payload_order, loaded_wins), spec)
 
 
-def merge_by_key(current: DataFrame | None, loaded: DataFrame, spec: TableSpec, payload_order=None) -> DataFrame:
+def merge_by_key(
+    current: DataFrame | None, loaded: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True
+) -> DataFrame:
     """``current`` with every key of ``loaded`` replaced by its loaded row.
 
     Both sides are tagged (stored 0, loaded 1), range-partitioned on the key
@@ -234,7 +239,8 @@ def merge_by_key(current: DataFrame | None, loaded: DataFrame, spec: TableSpec,
     tagged = loaded.select(*spec.columns, F.lit(1).alias("_load"))
     if current is not None:
         tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(tagged)
-    winner = F.max(F.struct("_load", *payload)).alias("_w")
+    ranking = ["_load", *payload] if loaded_wins else payload
+    winner = F.max(F.struct(*ranking)).alias("_w")
     return (
         tagged.repartitionByRange(*spec.range_columns())
         .groupBy(*spec.key)
