@@ -500,3 +500,33 @@ def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests_stream = parquet_stream(spark, table_path(data_dir, API_REQUESTS))
     run_to_end(start_ranking_request_stream(requests_stream, positioned, f"{root}/out", checkpoint))
     return answers(spark, f"{root}/out")
+
+
+# -- sketches and the rating model ------------------------------------------------
+def approx_top_products_period(
+    spark: SparkSession, data_dir: str, first_day=None, last_day=None, k: int = 10
+) -> DataFrame:
+    """Approximate most reviewed products over a span (default: every review day), error at most 0.1% of rows."""
+    from reviewlake.operators.sketches import approx_top_products
+
+    clean = _serving(spark, data_dir)
+    if first_day is None or last_day is None:
+        lo, hi = _day_span(clean)
+        first_day = lo if first_day is None else first_day
+        last_day = hi if last_day is None else last_day
+    d1, d2 = rankings.check_span(first_day, last_day)
+    return approx_top_products(clean.where(F.col("review_date").between(F.lit(d1), F.lit(d2))), k)
+
+
+def approx_distinct_reviewers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per product, exact for small counts."""
+    from reviewlake.operators.sketches import approx_distinct_reviewers
+
+    return approx_distinct_reviewers(_serving(spark, data_dir))
+
+
+def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings predicted from review text for reviews of 2024 on, learned from older reviews."""
+    from reviewlake.operators.rating_model import star_rating_from_text as predict
+
+    return predict(_serving(spark, data_dir))
