@@ -45,29 +45,34 @@ def apply_resends(
     known_customers_only: bool = False,
 ) -> int:
     """Apply every pending correction batch to the stored table; return how many were applied."""
-    pending = resends.join(applied_batches(store, spec).select("batch_id"), on="batch_id", how="left_anti")
-    batches = pending.select("batch_id", "sent_at").distinct().cache()
-    try:
-        if batches.isEmpty():
-            return 0
-        rows = clean_for_serving(pending, keep=("batch_id", "sent_at"))
-        if known_customers_only:
-            rows = rows.where(F.col("customer_id").isNotNull())
-        current = store.read(spec).select(
-            *spec.columns, F.lit(None).cast("timestamp").alias("sent_at"), F.lit(None).cast("bigint").alias("batch_id")
-        )
-        candidates = current.unionByName(rows.select(*spec.columns, "sent_at", "batch_id"))
-        # Stored rows carry null batch order and lose to any batch row; among
-        # batch rows the newest batch wins, then the greatest payload.
-        winner = F.max(F.struct("sent_at", "batch_id", *payload)).alias("_w")
-        merged = (
-            candidates.repartitionByRange(*spec.range_columns())
-            .groupBy(*spec.key)
-            .agg(winner)
-            .select(*[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns])
-        )
-        store._write(merged, spec)
-        batches.write.mode("append").parquet(_ledger_path(store, spec))
-        return batches.count()
-    finally:
-        batches.unpersist()
+    # The pending batch ids are fixed before anything is written: one row per
+    # correction batch, a small list however many rows the batches hold.
+    pending_ids = (
+        resends.select("batch_id", "sent_at").distinct()
+        .join(applied_batches(store, spec).select("batch_id"), on="batch_id", how="left_anti")
+        .collect()
+    )
+    if not pending_ids:
+        return 0
+    ids = [r["batch_id"] for r in pending_ids]
+    pending = resends.where(F.col("batch_id").isin(ids))
+    rows = clean_for_serving(pending, keep=("batch_id", "sent_at"))
+    if known_customers_only:
+        rows = rows.where(F.col("customer_id").isNotNull())
+    current = store.read(spec).select(
+        *spec.columns, F.lit(None).cast("timestamp").alias("sent_at"), F.lit(None).cast("bigint").alias("batch_id")
+    )
+    candidates = current.unionByName(rows.select(*spec.columns, "sent_at", "batch_id"))
+    # Stored rows carry a null batch order and lose to any batch row; among
+    # batch rows the newest batch wins, then the greatest payload.
+    winner = F.max(F.struct("sent_at", "batch_id", *payload)).alias("_w")
+    merged = (
+        candidates.repartitionByRange(*spec.range_columns())
+        .groupBy(*spec.key)
+        .agg(winner)
+        .select(*[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns])
+    )
+    store._write(merged, spec)
+    ledger = store.spark.createDataFrame([(r["batch_id"], r["sent_at"]) for r in pending_ids], _LEDGER_SCHEMA)
+    ledger.write.mode("append").parquet(_ledger_path(store, spec))
+    return len(ids)

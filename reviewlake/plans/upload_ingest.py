@@ -58,28 +58,30 @@ class UploadIngest:
 
     def run(self, uploads: DataFrame) -> str | None:
         """Parse every upload not yet in the ledger; return the new batch id, or None if nothing was new."""
-        new = uploads.join(self.ledger().select("file_name"), on="file_name", how="left_anti")
-        new = new.select("file_name", "uploaded_at", "content").cache()
+        batch = uuid.uuid4().hex
+        # Fix the batch's file list first, so later writes cannot change it.
+        listing = self._path(f"pending/batch={batch}")
+        uploads.select("file_name", "uploaded_at").join(
+            self.ledger().select("file_name"), on="file_name", how="left_anti"
+        ).write.parquet(listing)
+        files = self.spark.read.parquet(listing)
+        if files.isEmpty():
+            return None
+        new = uploads.join(files.select("file_name"), on="file_name", how="left_semi")
+        parsed = parse_uploads(new.select("file_name", "uploaded_at", "content")).cache()
         try:
-            if new.isEmpty():
-                return None
-            batch = uuid.uuid4().hex
-            parsed = parse_uploads(new).cache()
-            try:
-                upload_records(parsed).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
-                    "batch"
-                ).parquet(self._path("records"))
-                malformed_records(parsed).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
-                    "batch"
-                ).parquet(self._path("quarantine"))
-            finally:
-                parsed.unpersist()
-            new.select("file_name", "uploaded_at", F.lit(batch).alias("batch")).write.mode("append").parquet(
-                self._path("ledger")
-            )
-            return batch
+            upload_records(parsed).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
+                "batch"
+            ).parquet(self._path("records"))
+            malformed_records(parsed).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
+                "batch"
+            ).parquet(self._path("quarantine"))
         finally:
-            new.unpersist()
+            parsed.unpersist()
+        files.select("file_name", "uploaded_at", F.lit(batch).alias("batch")).write.mode("append").parquet(
+            self._path("ledger")
+        )
+        return batch
 
     def records(self) -> DataFrame:
         """Well-formed records of every committed batch."""
