@@ -82,13 +82,14 @@ DAILY_COUNT_BUILDERS = {
 }
 
 
-def board_rows(serving_clean: DataFrame) -> DataFrame:
+def board_rows(serving_clean: DataFrame, keep=()) -> DataFrame:
     """Serving rows tagged with every daily board they count on.
 
     One row per (row, board): every row counts on ``products``; rows with a
     known customer also on ``verified`` (if verified), ``haters`` (1-2 stars)
     and ``backers`` (4-5 stars).  Counting the four boards from this one
-    projection needs one scan and one shuffle instead of four.
+    projection needs one scan and one shuffle instead of four.  ``keep``
+    names extra columns to carry (for example the arrival time).
     """
     known = F.col("customer_id").isNotNull()
     stars = F.col("star_rating")
@@ -99,13 +100,14 @@ def board_rows(serving_clean: DataFrame) -> DataFrame:
         F.when(known & stars.isin(*BACKER_STARS), F.lit("backers")),
     )
     return (
-        serving_clean.select("review_date", "product_id", "customer_id", F.explode(boards).alias("board"))
+        serving_clean.select("review_date", "product_id", "customer_id", *keep, F.explode(boards).alias("board"))
         .where(F.col("board").isNotNull())
         .select(
             "board",
             "review_date",
             F.when(F.col("board") == "products", F.col("product_id")).alias("product_id"),
             F.when(F.col("board") != "products", F.col("customer_id")).alias("customer_id"),
+            *keep,
         )
     )
 

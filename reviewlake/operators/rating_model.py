@@ -33,7 +33,7 @@ def labeled_reviews(serving_clean: DataFrame) -> DataFrame:
     ).select("review_id", "review_date", "review_body", "star_rating")
 
 
-def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
+def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 15, reg: float = 0.01) -> Pipeline:
     tokens = RegexTokenizer(inputCol="review_body", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
     label = SQLTransformer(statement="SELECT *, CAST(star_rating - 1 AS DOUBLE) AS label FROM __THIS__")

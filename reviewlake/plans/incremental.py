@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -50,20 +51,23 @@ def last_cutoff(store: TableStore) -> dt.datetime | None:
     return dt.datetime.fromisoformat(json.loads(store._files.read_text(path))["last_cutoff"])
 
 
-def refresh_load(store: TableStore, feed: DataFrame, start, end) -> None:
+def arrived_board_rows(feed: DataFrame) -> DataFrame:
+    """Serving-cleaned feed rows tagged with their boards, keeping the arrival time."""
+    return board_rows(clean_for_serving(feed, keep=("arrived_at",)), keep=("arrived_at",))
+
+
+def refresh_load(store: TableStore, rows: DataFrame, start, end) -> None:
     """Recount the days touched by rows arrived in ``[start, end)`` and replace them in the store.
 
-    ``start=None`` means from the beginning, ``end=None`` up to the last row.
+    ``rows`` are :func:`arrived_board_rows`; ``start=None`` means from the
+    beginning, ``end=None`` up to the last row.
     """
-    arrived = F.lit(True)
-    if end is not None:
-        arrived = F.col("arrived_at") < F.lit(end)
+    arrived = F.lit(True) if end is None else F.col("arrived_at") < F.lit(end)
     in_load = arrived if start is None else arrived & (F.col("arrived_at") >= F.lit(start))
-    load = board_rows(clean_for_serving(feed.where(in_load)))
-    touched = load.select("board", "review_date").distinct()
-    so_far = board_rows(clean_for_serving(feed.where(arrived)))
+    touched = rows.where(in_load).select("board", "review_date").distinct()
     recounted = (
-        so_far.join(touched, on=["board", "review_date"], how="left_semi")
+        rows.where(arrived)
+        .join(touched, on=["board", "review_date"], how="left_semi")
         .groupBy(*BOARD_COUNTS.key)
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
@@ -75,18 +79,24 @@ def refresh_by_cutoffs(store: TableStore, feed: DataFrame, cutoffs) -> DataFrame
     """Run every load after the last recorded cut-off, recording progress; return the counts.
 
     Loads are: rows before the first cut-off, then each span between
-    consecutive cut-offs, then rows from the last cut-off on.
+    consecutive cut-offs, then rows from the last cut-off on.  When several
+    loads are pending (a catch-up), the feed is cleaned once and each load
+    filters the cleaned rows by arrival time.
     """
     cutoffs = sorted(cutoffs)
     done = last_cutoff(store)
     bounds = [None, *cutoffs]
-    for i, start in enumerate(bounds):
-        end = cutoffs[i] if i < len(cutoffs) else None
-        if done is not None and end is not None and end <= done:
-            continue
-        refresh_load(store, feed, start, end)
-        if end is not None:
-            store._files.write_text(_progress_path(store), json.dumps({"last_cutoff": end.isoformat()}))
+    rows = arrived_board_rows(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for i, start in enumerate(bounds):
+            end = cutoffs[i] if i < len(cutoffs) else None
+            if done is not None and end is not None and end <= done:
+                continue
+            refresh_load(store, rows, start, end)
+            if end is not None:
+                store._files.write_text(_progress_path(store), json.dumps({"last_cutoff": end.isoformat()}))
+    finally:
+        rows.unpersist()
     return store.read(BOARD_COUNTS)
 
 

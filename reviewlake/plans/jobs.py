@@ -65,6 +65,19 @@ def serving_job(raw: DataFrame, store: TableStore) -> DataFrame:
     return _counts(store, specs.SERVING_TABLES)
 
 
+def daily_tables_job(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Clean once with the serving rules and upsert only the four daily count tables."""
+    clean = clean_for_serving(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.upsert(aggregates.daily_product_counts(clean), specs.PRODUCT_REVIEW_COUNTS_BY_DATE)
+        store.upsert(aggregates.daily_verified_counts(clean), specs.CUSTOMER_VERIFIED_REVIEW_COUNTS_BY_DATE)
+        store.upsert(aggregates.daily_hater_counts(clean), specs.CUSTOMER_HATERS_BY_DATE)
+        store.upsert(aggregates.daily_backer_counts(clean), specs.CUSTOMER_BACKERS_BY_DATE)
+    finally:
+        clean.unpersist()
+    return _counts(store, specs.SERVING_TABLES[2:])
+
+
 def full_refresh(raw: DataFrame, store: TableStore) -> DataFrame:
     """Both jobs on one input: three rollups replaced, six serving tables upserted."""
     rollups = rollup_job(raw, store)

@@ -484,7 +484,7 @@ def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewlake.streaming.sources import parquet_stream, run_to_end
 
     store, checkpoint, root = _stream_run(spark, "stream-requests")
-    jobs.serving_job(read_feed(spark, data_dir), store)
+    jobs.daily_tables_job(read_feed(spark, data_dir), store)
     boards = None
     for board, (spec, id_column) in specs.DAILY_TABLE_BY_BOARD.items():
         other = "customer_id" if id_column == "product_id" else "product_id"
