@@ -64,15 +64,26 @@ def repeated_feed_rows(feed: DataFrame) -> DataFrame:
     )
 
 
+def payload_digest(columns=PAYLOAD_COLUMNS):
+    """SHA-256 of the payload fields encoded as JSON.
+
+    JSON keeps field boundaries and nulls apart (a null field is omitted, an
+    empty text is ``""``), so two payloads share a digest only if they are
+    equal, up to a 2^-128 chance of collision.  Grouping by the digest shuffles
+    32 bytes per row instead of whole review bodies.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def conflicting_review_versions(feed: DataFrame) -> DataFrame:
     """Review ids that arrived with two or more distinct payloads.
 
-    Two aggregation steps: first per (review_id, payload), which collapses
-    exact repeats, then per review_id.  Null payload fields group together.
+    Two aggregation steps: first per (review_id, payload digest), which
+    collapses exact repeats, then per review_id.
     """
     per_payload = (
         feed.where(F.col("review_id").isNotNull())
-        .groupBy("review_id", *PAYLOAD_COLUMNS)
+        .groupBy("review_id", payload_digest().alias("_payload"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("arrived_at").alias("first_arrived_at"),
@@ -125,8 +136,12 @@ def load_quality_report(feed: DataFrame) -> DataFrame:
     row_metrics = typed.agg(
         *[F.count_if(cond).cast("bigint").alias(name) for name, cond in counts.items()]
     )
-    distinct_rows = feed.select("src_file", "src_line").distinct().agg(
-        F.count(F.lit(1)).alias("distinct_rows")
+    # Rows equal in (src_file, src_line) are copies of each other, so rows
+    # minus distinct rows is rows minus (src_file, src_line) groups.
+    exact_repeats = (
+        feed.groupBy("src_file", "src_line")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("exact_repeat_rows"))
     )
     repeated_ids = (
         feed.where(F.col("review_id").isNotNull())
@@ -135,23 +150,11 @@ def load_quality_report(feed: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .agg(F.count(F.lit(1)).cast("bigint").alias("repeated_review_ids"))
     )
-    distinct_metric = distinct_rows.select(
-        F.lit("distinct_rows").alias("metric"), F.col("distinct_rows").cast("bigint").alias("value")
-    )
-    metrics = (
+    return (
         _metric_rows(row_metrics, list(counts))
-        .unionByName(distinct_metric)
+        .unionByName(_metric_rows(exact_repeats, ["exact_repeat_rows"]))
         .unionByName(_metric_rows(repeated_ids, ["repeated_review_ids"]))
     )
-    # exact_repeat_rows = rows_read - distinct rows, folded in one small aggregate.
-    folded = metrics.agg(
-        F.max(F.when(F.col("metric") == "rows_read", F.col("value"))).alias("rows_read"),
-        F.max(F.when(F.col("metric") == "distinct_rows", F.col("value"))).alias("distinct_rows"),
-    ).select(
-        F.lit("exact_repeat_rows").alias("metric"),
-        (F.col("rows_read") - F.coalesce(F.col("distinct_rows"), F.lit(0))).cast("bigint").alias("value"),
-    )
-    return metrics.where(F.col("metric") != "distinct_rows").unionByName(folded)
 
 
 def rollup_consistency_check(raw: DataFrame) -> DataFrame:
