@@ -25,6 +25,17 @@ def _counts(store: TableStore, tables) -> DataFrame:
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _upsert_daily(clean: DataFrame, store: TableStore) -> None:
+    """Upsert the four daily count tables; each has one row per (day, id) key."""
+    for spec, build in (
+        (specs.PRODUCT_REVIEW_COUNTS_BY_DATE, aggregates.daily_product_counts),
+        (specs.CUSTOMER_VERIFIED_REVIEW_COUNTS_BY_DATE, aggregates.daily_verified_counts),
+        (specs.CUSTOMER_HATERS_BY_DATE, aggregates.daily_hater_counts),
+        (specs.CUSTOMER_BACKERS_BY_DATE, aggregates.daily_backer_counts),
+    ):
+        store.upsert(build(clean), spec, loaded_unique=True)
+
+
 def rollup_job(raw: DataFrame, store: TableStore) -> DataFrame:
     """Clean once with the rollup rules, then replace the three rollup snapshots.
 
@@ -52,14 +63,15 @@ def serving_job(raw: DataFrame, store: TableStore) -> DataFrame:
     """
     clean = clean_for_serving(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.upsert(detail_tables.reviews_by_product(clean), specs.REVIEWS_BY_PRODUCT,
+        # Detail rows go to the upsert as they are: the keyed merge keeps the
+        # greatest payload per key, which is the detail tables' own rule, so
+        # deduplication and merge share one shuffle.
+        store.upsert(clean.select(*detail_tables.PRODUCT_TABLE_COLUMNS), specs.REVIEWS_BY_PRODUCT,
                      detail_tables.PRODUCT_TABLE_PAYLOAD)
-        store.upsert(detail_tables.reviews_by_customer(clean), specs.REVIEWS_BY_CUSTOMER,
+        known = clean.where(F.col("customer_id").isNotNull())
+        store.upsert(known.select(*detail_tables.CUSTOMER_TABLE_COLUMNS), specs.REVIEWS_BY_CUSTOMER,
                      detail_tables.CUSTOMER_TABLE_PAYLOAD)
-        store.upsert(aggregates.daily_product_counts(clean), specs.PRODUCT_REVIEW_COUNTS_BY_DATE)
-        store.upsert(aggregates.daily_verified_counts(clean), specs.CUSTOMER_VERIFIED_REVIEW_COUNTS_BY_DATE)
-        store.upsert(aggregates.daily_hater_counts(clean), specs.CUSTOMER_HATERS_BY_DATE)
-        store.upsert(aggregates.daily_backer_counts(clean), specs.CUSTOMER_BACKERS_BY_DATE)
+        _upsert_daily(clean, store)
     finally:
         clean.unpersist()
     return _counts(store, specs.SERVING_TABLES)
@@ -69,10 +81,7 @@ def daily_tables_job(raw: DataFrame, store: TableStore) -> DataFrame:
     """Clean once with the serving rules and upsert only the four daily count tables."""
     clean = clean_for_serving(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.upsert(aggregates.daily_product_counts(clean), specs.PRODUCT_REVIEW_COUNTS_BY_DATE)
-        store.upsert(aggregates.daily_verified_counts(clean), specs.CUSTOMER_VERIFIED_REVIEW_COUNTS_BY_DATE)
-        store.upsert(aggregates.daily_hater_counts(clean), specs.CUSTOMER_HATERS_BY_DATE)
-        store.upsert(aggregates.daily_backer_counts(clean), specs.CUSTOMER_BACKERS_BY_DATE)
+        _upsert_daily(clean, store)
     finally:
         clean.unpersist()
     return _counts(store, specs.SERVING_TABLES[2:])

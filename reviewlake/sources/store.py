@@ -211,16 +211,22 @@ class TableStore:
         """Snapshot sink: the table becomes exactly ``df``; no earlier row survives."""
         self._write(df.repartitionByRange(*spec.range_columns()), spec)
 
-    def upsert(self, df: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True) -> None:
+    def upsert(
+        self, df: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True, loaded_unique: bool = False
+    ) -> None:
         """Keyed upsert sink: loaded rows replace stored rows with the same key; others stay.
 
         Loaded rows sharing a key resolve to the greatest payload (in
         ``payload_order``, default the non-key columns in schema order).  With
         ``loaded_wins=False`` stored and loaded rows compete on the payload
         order alone (for example an arrival time placed first), so the result
-        does not depend on the order loads come in.
+        does not depend on the order loads come in.  ``loaded_unique`` promises
+        one loaded row per key, so a load into an empty table skips the merge.
         """
         current = self.read(spec) if self.committed_versions(spec.name) else None
+        if current is None and loaded_unique:
+            self._write(df.repartitionByRange(*spec.range_columns()), spec)
+            return
         self._write(merge_by_key(current, df, spec, payload_order, loaded_wins), spec)
 
 
