@@ -64,7 +64,10 @@ def refresh_load(store: TableStore, rows: DataFrame, start, end) -> None:
     """
     arrived = F.lit(True) if end is None else F.col("arrived_at") < F.lit(end)
     in_load = arrived if start is None else arrived & (F.col("arrived_at") >= F.lit(start))
-    touched = rows.where(in_load).select("board", "review_date").distinct()
+    # At most four boards times the days of the calendar: a bound that does
+    # not grow with the rows, so the touched days are broadcast and a day
+    # holding most rows is never shuffled into one task.
+    touched = F.broadcast(rows.where(in_load).select("board", "review_date").distinct())
     recounted = (
         rows.where(arrived)
         .join(touched, on=["board", "review_date"], how="left_semi")

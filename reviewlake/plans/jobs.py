@@ -64,8 +64,7 @@ def serving_job(raw: DataFrame, store: TableStore) -> DataFrame:
     clean = clean_for_serving(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Detail rows go to the upsert as they are: the keyed merge keeps the
-        # greatest payload per key, which is the detail tables' own rule, so
-        # deduplication and merge share one shuffle.
+        # greatest payload per key, which is the detail tables' own rule.
         store.upsert(clean.select(*detail_tables.PRODUCT_TABLE_COLUMNS), specs.REVIEWS_BY_PRODUCT,
                      detail_tables.PRODUCT_TABLE_PAYLOAD)
         known = clean.where(F.col("customer_id").isNotNull())

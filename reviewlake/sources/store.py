@@ -235,16 +235,24 @@ def merge_by_key(
 ) -> DataFrame:
     """``current`` with every key of ``loaded`` replaced by its loaded row.
 
-    Both sides are tagged (stored 0, loaded 1), range-partitioned on the key
-    (the table's layout order) and the greatest ``(tag, payload)`` per key
-    wins: the load always beats the store and loaded duplicates resolve by
-    payload.  The aggregate reuses the range partitioning, so the merge and
-    the layout share one shuffle.
+    Loaded rows are first collapsed to one per key with a partially
+    aggregated ``max(struct(payload))``, so repeated copies of one key combine
+    inside each task before any shuffle, however many there are.  Then stored
+    and loaded rows are tagged (stored 0, loaded 1), range-partitioned on the
+    key in the table's layout order, and the greatest ``(tag, payload)`` per
+    key wins: the load beats the store.  The final aggregate reuses the range
+    partitioning, so the merge and the layout share one shuffle.
     """
     payload = list(payload_order or [c for c in spec.columns if c not in spec.key])
-    tagged = loaded.select(*spec.columns, F.lit(1).alias("_load"))
-    if current is not None:
-        tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(tagged)
+    collapsed = (
+        loaded.groupBy(*spec.key)
+        .agg(F.max(F.struct(*payload)).alias("_w"))
+        .select(*spec.key, *[F.col(f"_w.{c}").alias(c) for c in payload])
+    )
+    tagged = collapsed.select(*spec.columns, F.lit(1).alias("_load"))
+    if current is None:
+        return tagged.drop("_load").repartitionByRange(*spec.range_columns())
+    tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(tagged)
     ranking = ["_load", *payload] if loaded_wins else payload
     winner = F.max(F.struct(*ranking)).alias("_w")
     return (

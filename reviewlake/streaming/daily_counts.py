@@ -68,7 +68,8 @@ def start_daily_top_products_stream(
         batch = batch.select(*BOARD_COUNTS.columns).cache()
         try:
             store.upsert(batch, BOARD_COUNTS)
-            touched = batch.select("review_date").distinct()
+            # Bounded by the days of the calendar, whatever the batch holds.
+            touched = F.broadcast(batch.select("review_date").distinct())
             day_counts = (
                 store.read(BOARD_COUNTS)
                 .where(F.col("board") == "products")
