@@ -46,9 +46,9 @@ def _progress_path(store: TableStore) -> str:
 
 def last_cutoff(store: TableStore) -> dt.datetime | None:
     path = _progress_path(store)
-    if not store._files.exists(path):
+    if not store.files.exists(path):
         return None
-    return dt.datetime.fromisoformat(json.loads(store._files.read_text(path))["last_cutoff"])
+    return dt.datetime.fromisoformat(json.loads(store.files.read_text(path))["last_cutoff"])
 
 
 def arrived_board_rows(feed: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def refresh_by_cutoffs(store: TableStore, feed: DataFrame, cutoffs) -> DataFrame
                 continue
             refresh_load(store, rows, start, end)
             if end is not None:
-                store._files.write_text(_progress_path(store), json.dumps({"last_cutoff": end.isoformat()}))
+                store.files.write_text(_progress_path(store), json.dumps({"last_cutoff": end.isoformat()}))
     finally:
         rows.unpersist()
     return store.read(BOARD_COUNTS)

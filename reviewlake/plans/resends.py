@@ -32,7 +32,7 @@ def _ledger_path(store: TableStore, spec: TableSpec) -> str:
 
 def applied_batches(store: TableStore, spec: TableSpec) -> DataFrame:
     path = _ledger_path(store, spec)
-    if not store._files.exists(path):
+    if not store.files.exists(path):
         return store.spark.createDataFrame([], _LEDGER_SCHEMA)
     return store.spark.read.schema(_LEDGER_SCHEMA).parquet(path)
 

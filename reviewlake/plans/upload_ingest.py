@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from reviewlake.sources.store import _Files
+from reviewlake.sources.store import HadoopFiles
 from reviewlake.sources.uploads import UPLOAD_FIELDS, malformed_records, parse_uploads, upload_records
 
 _LEDGER_SCHEMA = StructType(
@@ -39,18 +39,18 @@ class UploadIngest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self.files = HadoopFiles(spark)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def ledger(self) -> DataFrame:
-        if not self._files.exists(self._path("ledger")):
+        if not self.files.exists(self._path("ledger")):
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._path("ledger"))
 
     def _committed(self, table: str) -> DataFrame | None:
-        if not self._files.exists(self._path(table)):
+        if not self.files.exists(self._path(table)):
             return None
         # One row per ingest run: a small, bounded list.
         batches = [r[0] for r in self.ledger().select("batch").distinct().collect()]

@@ -20,7 +20,7 @@ key and clustering order, daily tables also split into month folders.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,6 @@ class TableSpec:
     cluster_by: tuple[str, ...]
     order: tuple[tuple[str, bool], ...]
     month_folders: bool = False
-    options: dict = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -96,15 +95,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared working folder."""
-    root = work_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-
-
-class _Files:
+class HadoopFiles:
     """Folder listing through Spark's Hadoop file system layer (any scheme)."""
 
     def __init__(self, spark: SparkSession):
@@ -119,6 +110,10 @@ class _Files:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_file(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def children(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):
@@ -156,7 +151,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
-        self._files = _Files(spark)
+        self.files = HadoopFiles(spark)
 
     # -- versions -----------------------------------------------------------
     def table_dir(self, table: str) -> str:
@@ -164,9 +159,9 @@ class TableStore:
 
     def committed_versions(self, table: str) -> list[int]:
         found = []
-        for name in self._files.children(self.table_dir(table)):
+        for name in self.files.children(self.table_dir(table)):
             if name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                if self._files.exists(f"{self.table_dir(table)}/{name}/_SUCCESS"):
+                if self.files.exists(f"{self.table_dir(table)}/{name}/_SUCCESS"):
                     found.append(int(name[1:]))
         return sorted(found)
 
@@ -175,7 +170,7 @@ class TableStore:
 
     def _next_version(self, table: str) -> int:
         existing = [
-            int(n[1:]) for n in self._files.children(self.table_dir(table))
+            int(n[1:]) for n in self.files.children(self.table_dir(table))
             if n.startswith(_VERSION_PREFIX) and n[1:].isdigit()
         ]
         return max(existing, default=0) + 1

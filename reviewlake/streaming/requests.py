@@ -39,10 +39,10 @@ def start_ranking_request_stream(
 
 def answers(spark, out_root: str) -> DataFrame:
     """Every answer row written so far."""
-    from reviewlake.sources.store import _Files
+    from reviewlake.sources.store import HadoopFiles
 
     schema = "request_id bigint, position int, review_date date, product_id string, customer_id bigint, review_count bigint"
     path = f"{out_root}/answers"
-    if not _Files(spark).exists(path):
+    if not HadoopFiles(spark).exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch bigint").parquet(path).drop("batch")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.sources.store import HadoopFiles
+
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A folder (or file) of Parquet files as a stream, a few files per micro-batch.
@@ -13,20 +15,13 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if HadoopFiles(spark).is_file(path):
         # A file stream watches folders: watch the file's folder for that name.
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and raise its failure, if any."""
     query.awaitTermination()

@@ -80,3 +80,13 @@ def test_json_lines_round_trip(spark, sf0001):
         assert obj["review_body"] == row["review_body"]
         assert obj["customer_id"] == row["customer_id"]
         assert obj["verified_purchase"] is row["verified_purchase"]
+
+
+def test_json_export_keeps_nulls(spark):
+    from reviewlake.sources.store import json_export
+
+    df = spark.createDataFrame([("P1", None, 5)], "product_id string, review_body string, star_rating int")
+    path = fresh_folder(spark, "test-json")
+    json_export(df, path)
+    lines = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
+    assert lines == [{"product_id": "P1", "review_body": None, "star_rating": 5}]
