@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  NaN and infinity spellings are not
-# numbers here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_BARE_FRACTION = r"^[+-]?\.[0-9]+$"
+# numbers here.  Surrounding white space (tabs and line breaks included) is
+# allowed by the patterns themselves, so no separate strip pass is needed.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_PLAIN_DECIMAL = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+_BARE_FRACTION = r"^\s*[+-]?\.[0-9]+\s*$"
 
 
 def strip_space(c: Column) -> Column:
@@ -26,14 +27,13 @@ def strip_space(c: Column) -> Column:
 
 
 def _whole_number(c: Column, sql_type: str) -> Column:
-    s = strip_space(c.cast("string"))
+    s = c.cast("string")
     # The integer part of plain decimal text is read exactly, so 64-bit ids
     # keep every digit; exponent forms go through double.
-    int_part = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
     return (
-        F.when(s.rlike(_PLAIN_DECIMAL), int_part.try_cast(sql_type))
+        F.when(s.rlike(_PLAIN_DECIMAL), F.regexp_extract(s, _PLAIN_DECIMAL, 1).try_cast(sql_type))
         .when(s.rlike(_BARE_FRACTION), F.lit(0).cast(sql_type))
-        .when(s.rlike(NUMBER_PATTERN), s.try_cast("double").try_cast(sql_type))
+        .when(s.rlike(NUMBER_PATTERN), strip_space(s).try_cast("double").try_cast(sql_type))
     )
 
 
@@ -49,5 +49,5 @@ def text_to_int(c: Column) -> Column:
 
 def text_to_double(c: Column) -> Column:
     """Read text as a decimal number, fraction kept, else null."""
-    s = strip_space(c.cast("string"))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    s = c.cast("string")
+    return F.when(s.rlike(NUMBER_PATTERN), strip_space(s).try_cast("double"))
