@@ -4,7 +4,7 @@ Each function takes ``(spark, data_dir)``, reads the input tables of that
 folder and returns a lazy DataFrame; the caller decides the action.  Queries
 with parameters take them as keyword arguments; when a parameter is left
 out, the busiest key of the data is used (the product or customer with the
-most stored reviews, the day with the most reviews, the whole span of review
+most reviews, the day with the most reviews, the whole span of review
 days), so every query can run unattended over any data folder.
 """
 
@@ -148,29 +148,29 @@ def daily_backer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- lookups ----------------------------------------------------------------------
 def lookup_product_reviews(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
-    """All reviews of one product (default: the product with the most stored reviews)."""
-    table = detail_tables.reviews_by_product(_serving(spark, data_dir))
+    """All reviews of one product (default: the product with the most serving-cleaned reviews)."""
+    clean = _serving(spark, data_dir)
     if product_id is None:
-        product_id = _busiest(table, "product_id")
-    return lookups.lookup_product_reviews(table, product_id)
+        product_id = _busiest(clean, "product_id")
+    return lookups.lookup_product_reviews(detail_tables.reviews_by_product(clean), product_id)
 
 
 def lookup_product_reviews_by_star(
     spark: SparkSession, data_dir: str, product_id: str | None = None, star_rating: int = 5
 ) -> DataFrame:
     """A product's reviews with one rating (default: the busiest product, five stars)."""
-    table = detail_tables.reviews_by_product(_serving(spark, data_dir))
+    clean = _serving(spark, data_dir)
     if product_id is None:
-        product_id = _busiest(table, "product_id")
-    return lookups.lookup_product_reviews_by_star(table, product_id, star_rating)
+        product_id = _busiest(clean, "product_id")
+    return lookups.lookup_product_reviews_by_star(detail_tables.reviews_by_product(clean), product_id, star_rating)
 
 
 def lookup_customer_reviews(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
-    """All reviews of one customer, newest first (default: the customer with the most stored reviews)."""
-    table = detail_tables.reviews_by_customer(_serving(spark, data_dir))
+    """All reviews of one customer, newest first (default: the customer with the most serving-cleaned reviews)."""
+    clean = _serving(spark, data_dir)
     if customer_id is None:
-        customer_id = _busiest(table, "customer_id")
-    return lookups.lookup_customer_reviews(table, customer_id)
+        customer_id = _busiest(clean, "customer_id")
+    return lookups.lookup_customer_reviews(detail_tables.reviews_by_customer(clean), customer_id)
 
 
 def lookup_product_stats(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
@@ -226,9 +226,10 @@ def top_backers(spark: SparkSession, data_dir: str, review_date=None, limit: int
 
 
 def _period_ranking(spark, data_dir, builder, id_column, first_day, last_day, limit):
-    daily = builder(_serving(spark, data_dir))
+    clean = _serving(spark, data_dir)
+    daily = builder(clean)
     if first_day is None or last_day is None:
-        lo, hi = _day_span(daily)
+        lo, hi = _day_span(clean)
         if lo is None:
             lo = hi = "1970-01-01"
         first_day = lo if first_day is None else first_day

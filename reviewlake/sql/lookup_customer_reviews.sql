@@ -1,4 +1,4 @@
--- All reviews of the customer with the most stored reviews.
+-- All reviews of the customer with the most serving-cleaned reviews.
 WITH serving AS (
   SELECT * FROM (
   SELECT arrived_at, review_id, product_id,
@@ -30,5 +30,5 @@ WITH serving AS (
       ORDER BY encode(product_id) DESC NULLS LAST, star_rating DESC NULLS LAST, encode(review_body) DESC NULLS LAST,
                verified_purchase DESC NULLS LAST) AS rn
     FROM serving WHERE customer_id IS NOT NULL) WHERE rn = 1
-), pick AS (SELECT customer_id FROM rbc GROUP BY 1 ORDER BY count(*) DESC, customer_id LIMIT 1)
+), pick AS (SELECT customer_id FROM serving WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, customer_id LIMIT 1)
 SELECT customer_id, review_date, review_id, product_id, star_rating, review_body, verified_purchase FROM rbc WHERE customer_id = (SELECT customer_id FROM pick)
