@@ -65,14 +65,19 @@ def repeated_feed_rows(feed: DataFrame) -> DataFrame:
 
 
 def payload_digest(columns=PAYLOAD_COLUMNS):
-    """SHA-256 of the payload fields encoded as JSON.
+    """SHA-256 of the payload fields in an unambiguous text encoding.
 
-    JSON keeps field boundaries and nulls apart (a null field is omitted, an
-    empty text is ``""``), so two payloads share a digest only if they are
-    equal, up to a 2^-128 chance of collision.  Grouping by the digest shuffles
-    32 bytes per row instead of whole review bodies.
+    Each field is written as its length, a colon and its text, or ``-`` when
+    null, so field boundaries and nulls cannot run together; two payloads
+    share a digest only if they are equal, up to a 2^-128 chance of
+    collision.  Grouping by the digest shuffles 32 bytes per row instead of
+    whole review bodies.
     """
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    def encoded(name):
+        text = F.col(name).cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat_ws("|", *[encoded(c) for c in columns]), 256)
 
 
 def conflicting_review_versions(feed: DataFrame) -> DataFrame:
