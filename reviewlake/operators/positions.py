@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.sources.store import ready_for_checkpoints
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -26,16 +27,18 @@ def with_global_index(df: DataFrame, order: Sequence[Column], index_column: str
 
     The result also carries ``_part``, the sorted partition a row sits in.
 
-    ``order`` must be a total order (end with a unique key) so the index is
-    the same if a partition is recomputed.  The sorted frame is persisted
-    because it is read twice (partition sizes, then rows).
+    ``order`` must be a total order (end with a unique key).  The numbered
+    frame is checkpointed to the shared checkpoint folder: it is read twice
+    (partition sizes, then rows), and a reliable checkpoint fixes the ids, so
+    a partition recomputed after a lost executor can never be renumbered.
     """
+    ready_for_checkpoints(df.sparkSession)
     numbered = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
         .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per sorted partition: a size bound of the partition count, so

@@ -90,6 +90,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ready_for_checkpoints(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` writes under the shared working folder."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared working folder for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
