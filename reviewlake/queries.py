@@ -13,9 +13,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import aggregates, detail_tables, feed_quality, lookups, rankings, rejects
-from reviewlake.operators import cleaning
-from reviewlake.sources.tables import read_feed
+from reviewlake.operators import (
+    aggregates,
+    cleaning,
+    detail_tables,
+    feed_quality,
+    lookups,
+    rankings,
+    rejects,
+    requests,
+)
+from reviewlake.operators.rating_model import star_rating_from_text as predict
+from reviewlake.operators.requests import positioned_boards
+from reviewlake.operators.sketches import approx_distinct_reviewers, approx_top_products
+from reviewlake.plans import jobs
+from reviewlake.plans.exports import export_reviews_json
+from reviewlake.plans.incremental import BOARD_COUNTS, quarter_cutoffs, refresh_by_cutoffs
+from reviewlake.plans.quarantine import quarantine
+from reviewlake.plans.resends import apply_resends
+from reviewlake.plans.upload_ingest import UploadIngest
+from reviewlake.sources import specs
+from reviewlake.sources.store import TableStore, fresh_folder
+from reviewlake.sources.tables import (
+    API_REQUESTS,
+    REVIEW_FEED,
+    REVIEW_RESENDS,
+    REVIEW_UPLOADS,
+    read_feed,
+    read_table,
+    table_path,
+)
+from reviewlake.streaming.daily_counts import (
+    DAILY_TOP_PRODUCTS,
+    start_daily_counts_stream,
+    start_daily_top_products_stream,
+)
+from reviewlake.streaming.requests import answers, start_ranking_request_stream, stored_boards
+from reviewlake.streaming.review_table import customer_table, start_customer_table_stream
+from reviewlake.streaming.rollups import start_rollup_stream
+from reviewlake.streaming.sources import parquet_stream, run_to_end
 
 
 def _serving(spark, data_dir) -> DataFrame:
@@ -62,15 +98,11 @@ def review_date_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows the serving rules drop, with the first failing reason."""
-    from reviewlake.plans.quarantine import quarantine
-
     return quarantine(spark, rejects.serving_rejects(read_feed(spark, data_dir)), "serving_rejects")
 
 
 def rollup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows the rollup rules drop: a missing required field, else unverified."""
-    from reviewlake.plans.quarantine import quarantine
-
     return quarantine(spark, rejects.rollup_rejects(read_feed(spark, data_dir)), "rollup_rejects")
 
 
@@ -274,53 +306,39 @@ def daily_top_customers_all_days(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- load jobs ------------------------------------------------------------------
 def _new_store(spark: SparkSession):
-    from reviewlake.sources.store import TableStore, fresh_folder
 
     return TableStore(spark, fresh_folder(spark, "store"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load into a fresh store: nine tables, one row count each."""
-    from reviewlake.plans import jobs
-
     return jobs.full_refresh(read_feed(spark, data_dir), _new_store(spark))
 
 
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rollups replaced in a fresh store, one row count each."""
-    from reviewlake.plans import jobs
-
     return jobs.rollup_job(read_feed(spark, data_dir), _new_store(spark))
 
 
 def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six serving tables upserted into a fresh store, one row count each."""
-    from reviewlake.plans import jobs
-
     return jobs.serving_job(read_feed(spark, data_dir), _new_store(spark))
 
 
 def reviews_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product review table exported as JSON lines, read back with its key columns."""
-    from reviewlake.plans.exports import export_reviews_json
-    from reviewlake.sources.store import fresh_folder
-
     table = detail_tables.reviews_by_product(_serving(spark, data_dir))
     return export_reviews_json(spark, table, fresh_folder(spark, "reviews-json"))
 
 
 # -- request log ----------------------------------------------------------------
 def _requests(spark, data_dir):
-    from reviewlake.sources.tables import API_REQUESTS, read_table
 
     return read_table(spark, data_dir, API_REQUESTS)
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request with whether it can be answered, or why not; invalid ones quarantined."""
-    from reviewlake.operators import requests
-    from reviewlake.plans.quarantine import quarantine
-
     checked = requests.request_validation(_requests(spark, data_dir))
     stored = quarantine(spark, checked.where(~F.col("valid")), "invalid_requests")
     return checked.where(F.col("valid")).unionByName(stored)
@@ -328,8 +346,6 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid product review request, in the lookup service's order."""
-    from reviewlake.operators import requests
-
     parsed = requests.parse_requests(_requests(spark, data_dir))
     table = detail_tables.reviews_by_product(_serving(spark, data_dir))
     return requests.answer_product_requests(parsed, table)
@@ -337,8 +353,6 @@ def answer_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid customer review request, newest reviews first."""
-    from reviewlake.operators import requests
-
     parsed = requests.parse_requests(_requests(spark, data_dir))
     table = detail_tables.reviews_by_customer(_serving(spark, data_dir))
     return requests.answer_customer_requests(parsed, table)
@@ -346,8 +360,6 @@ def answer_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid daily ranking request."""
-    from reviewlake.operators import requests
-
     parsed = requests.parse_requests(_requests(spark, data_dir))
     boards = aggregates.all_board_counts(_serving(spark, data_dir))
     return requests.answer_ranking_requests(parsed, boards)
@@ -355,9 +367,6 @@ def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- uploaded files ---------------------------------------------------------------
 def _ingested(spark, data_dir):
-    from reviewlake.plans.upload_ingest import UploadIngest
-    from reviewlake.sources.store import fresh_folder
-    from reviewlake.sources.tables import REVIEW_UPLOADS, read_table
 
     ingest = UploadIngest(spark, fresh_folder(spark, "uploads"))
     ingest.run(read_table(spark, data_dir, REVIEW_UPLOADS))
@@ -376,16 +385,12 @@ def upload_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load run on the parsed records of the uploaded files, into a fresh store."""
-    from reviewlake.plans import jobs
-
     records = _ingested(spark, data_dir).records()
     return jobs.full_refresh(records, _new_store(spark))
 
 
 # -- corrections and incremental refresh ------------------------------------------
 def _resend_merge(spark, data_dir, spec, table_builder, payload, known_only):
-    from reviewlake.plans.resends import apply_resends
-    from reviewlake.sources.tables import REVIEW_RESENDS, read_table
 
     store = _new_store(spark)
     store.upsert(table_builder(_serving(spark, data_dir)), spec, payload)
@@ -395,24 +400,18 @@ def _resend_merge(spark, data_dir, spec, table_builder, payload, known_only):
 
 def resend_merge_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product review table after applying every correction batch, oldest first."""
-    from reviewlake.sources import specs
-
     return _resend_merge(spark, data_dir, specs.REVIEWS_BY_PRODUCT, detail_tables.reviews_by_product,
                          detail_tables.PRODUCT_TABLE_PAYLOAD, False)
 
 
 def resend_merge_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer review table after applying every correction batch, oldest first."""
-    from reviewlake.sources import specs
-
     return _resend_merge(spark, data_dir, specs.REVIEWS_BY_CUSTOMER, detail_tables.reviews_by_customer,
                          detail_tables.CUSTOMER_TABLE_PAYLOAD, True)
 
 
 def incremental_daily_counts_refresh(spark: SparkSession, data_dir: str, cutoffs=None) -> DataFrame:
     """The four daily boards refreshed load by load (default: one load per arrival quarter)."""
-    from reviewlake.plans.incremental import quarter_cutoffs, refresh_by_cutoffs
-
     feed = read_feed(spark, data_dir)
     if cutoffs is None:
         cutoffs = quarter_cutoffs(feed)
@@ -421,7 +420,6 @@ def incremental_daily_counts_refresh(spark: SparkSession, data_dir: str, cutoffs
 
 # -- streams ------------------------------------------------------------------------
 def _stream_run(spark, label):
-    from reviewlake.sources.store import TableStore, fresh_folder
 
     root = fresh_folder(spark, label)
     return TableStore(spark, f"{root}/store"), f"{root}/checkpoint", root
@@ -429,10 +427,6 @@ def _stream_run(spark, label):
 
 def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer review table kept current while the feed is read as a stream."""
-    from reviewlake.sources.tables import REVIEW_FEED, table_path
-    from reviewlake.streaming.review_table import customer_table, start_customer_table_stream
-    from reviewlake.streaming.sources import parquet_stream, run_to_end
-
     store, checkpoint, _ = _stream_run(spark, "stream-reviews")
     run_to_end(start_customer_table_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
     return customer_table(store)
@@ -440,11 +434,6 @@ def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily count boards kept current while the feed is read as a stream."""
-    from reviewlake.plans.incremental import BOARD_COUNTS
-    from reviewlake.sources.tables import REVIEW_FEED, table_path
-    from reviewlake.streaming.daily_counts import start_daily_counts_stream
-    from reviewlake.streaming.sources import parquet_stream, run_to_end
-
     store, checkpoint, _ = _stream_run(spark, "stream-counts")
     run_to_end(start_daily_counts_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
     return store.read(BOARD_COUNTS)
@@ -452,11 +441,6 @@ def daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product verified totals and mean ratings kept current from the feed stream."""
-    from reviewlake.sources import specs
-    from reviewlake.sources.tables import REVIEW_FEED, table_path
-    from reviewlake.streaming.rollups import start_rollup_stream
-    from reviewlake.streaming.sources import parquet_stream, run_to_end
-
     store, checkpoint, _ = _stream_run(spark, "stream-rollups")
     run_to_end(start_rollup_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint))
     return store.read(specs.PRODUCT_REVIEWS)
@@ -464,10 +448,6 @@ def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's ten most reviewed products kept current from the feed stream."""
-    from reviewlake.sources.tables import REVIEW_FEED, table_path
-    from reviewlake.streaming.daily_counts import DAILY_TOP_PRODUCTS, start_daily_top_products_stream
-    from reviewlake.streaming.sources import parquet_stream, run_to_end
-
     store, checkpoint, _ = _stream_run(spark, "stream-top-products")
     run_to_end(
         start_daily_top_products_stream(parquet_stream(spark, table_path(data_dir, REVIEW_FEED)), store, checkpoint)
@@ -477,24 +457,9 @@ def daily_top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ranking requests answered as the request log streams in, against stored daily counts."""
-    from reviewlake.operators.requests import positioned_boards
-    from reviewlake.plans import jobs
-    from reviewlake.sources import specs
-    from reviewlake.sources.tables import API_REQUESTS, table_path
-    from reviewlake.streaming.requests import answers, start_ranking_request_stream
-    from reviewlake.streaming.sources import parquet_stream, run_to_end
-
     store, checkpoint, root = _stream_run(spark, "stream-requests")
     jobs.daily_tables_job(read_feed(spark, data_dir), store)
-    boards = None
-    for board, (spec, id_column) in specs.DAILY_TABLE_BY_BOARD.items():
-        other = "customer_id" if id_column == "product_id" else "product_id"
-        other_type = "bigint" if other == "customer_id" else "string"
-        rows = store.read(spec).select(
-            F.lit(board).alias("board"), "review_date", F.col(id_column),
-            F.lit(None).cast(other_type).alias(other), "review_count",
-        ).select("board", "review_date", "product_id", "customer_id", "review_count")
-        boards = rows if boards is None else boards.unionByName(rows)
+    boards = stored_boards(store)
     positioned_path = f"{root}/positioned_boards"
     positioned_boards(boards).drop("_idx").write.parquet(positioned_path)
     positioned = spark.read.parquet(positioned_path)
@@ -508,8 +473,6 @@ def approx_top_products_period(
     spark: SparkSession, data_dir: str, first_day=None, last_day=None, k: int = 10
 ) -> DataFrame:
     """Approximate most reviewed products over a span (default: every review day), error at most 0.1% of rows."""
-    from reviewlake.operators.sketches import approx_top_products
-
     clean = _serving(spark, data_dir)
     if first_day is None or last_day is None:
         lo, hi = _day_span(clean)
@@ -521,13 +484,9 @@ def approx_top_products_period(
 
 def approx_distinct_reviewers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per product, exact for small counts."""
-    from reviewlake.operators.sketches import approx_distinct_reviewers
-
     return approx_distinct_reviewers(_serving(spark, data_dir))
 
 
 def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings predicted from review text for reviews of 2024 on, learned from older reviews."""
-    from reviewlake.operators.rating_model import star_rating_from_text as predict
-
     return predict(_serving(spark, data_dir))

@@ -37,6 +37,29 @@ def start_ranking_request_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def stored_boards(store) -> DataFrame:
+    """The four stored daily count tables as one frame of board rows.
+
+    Columns: board, review_date, product_id (products board only),
+    customer_id (customer boards only), review_count.
+    """
+    from reviewlake.sources import specs
+
+    boards = None
+    for board, (spec, id_column) in specs.DAILY_TABLE_BY_BOARD.items():
+        product = F.col("product_id") if id_column == "product_id" else F.lit(None).cast("string")
+        customer = F.col("customer_id") if id_column == "customer_id" else F.lit(None).cast("bigint")
+        rows = store.read(spec).select(
+            F.lit(board).alias("board"),
+            "review_date",
+            product.alias("product_id"),
+            customer.alias("customer_id"),
+            "review_count",
+        )
+        boards = rows if boards is None else boards.unionByName(rows)
+    return boards
+
+
 def answers(spark, out_root: str) -> DataFrame:
     """Every answer row written so far."""
     from reviewlake.sources.store import HadoopFiles
