@@ -194,6 +194,26 @@ class TableStore:
         ).load(path)
         return df.select(*spec.columns)
 
+    def read_span(self, spec: TableSpec, first_day, last_day) -> DataFrame:
+        """Rows of a daily table dated ``first_day`` to ``last_day`` (inclusive).
+
+        The month-folder predicate lets Spark skip whole month folders; the
+        day predicate is pushed into Parquet row-group statistics.
+        """
+        if not spec.month_folders:
+            raise ValueError(f"{spec.name} is not laid out by month")
+        versions = self.committed_versions(spec.name)
+        if not versions:
+            return self.spark.createDataFrame([], spec.schema)
+        months = (F.col("review_month") >= F.lit(f"{first_day:%Y-%m}")) & (
+            F.col("review_month") <= F.lit(f"{last_day:%Y-%m}")
+        )
+        days = F.col("review_date").between(F.lit(first_day), F.lit(last_day))
+        df = self.spark.read.format(self.fmt).options(**self.options).schema(_with_month(spec.schema)).load(
+            self._version_dir(spec.name, versions[-1])
+        )
+        return df.where(months & days).select(*spec.columns)
+
     def row_count(self, spec: TableSpec) -> int:
         return self.read(spec).count()
 

@@ -86,3 +86,17 @@ def test_incremental_refresh_any_cutoffs(spark, sf0001):
     assert spark_rows(refresh_by_cutoffs(store, feed, cuts)) == want
     # A rerun resumes after the recorded cut-off and changes nothing.
     assert spark_rows(refresh_by_cutoffs(store, feed, cuts)) == want
+
+
+def test_day_reads_prune_month_folders(spark, sf0001):
+    import datetime as dt
+
+    store = TableStore(spark, fresh_folder(spark, "test-store"))
+    jobs.daily_tables_job(read_feed(spark, sf0001), store)
+    spec = specs.PRODUCT_REVIEW_COUNTS_BY_DATE
+    day = dt.date(2024, 1, 17)
+    span = store.read_span(spec, day, day)
+    plan = span._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(review_month" in plan
+    want = store.read(spec).where(F.col("review_date") == F.lit(day))
+    assert spark_rows(span) == spark_rows(want)
