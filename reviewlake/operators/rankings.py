@@ -108,3 +108,23 @@ def top_per_day(daily: DataFrame, id_column: str, limit: int = DEFAULT_LIMIT, pa
         .where(F.col("rank") <= n)
         .select(*partition_extra, "review_date", "rank", id_column, "review_count")
     )
+
+
+def top_reviewed_products(daily_product_counts: DataFrame, review_date, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Most reviewed products of one day: review_date, product_id, review_count."""
+    return top_for_day(daily_product_counts, review_date, "product_id", limit)
+
+
+def top_verified_customers(daily_verified_counts: DataFrame, review_date, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Customers with the most verified reviews on one day."""
+    return top_for_day(daily_verified_counts, review_date, "customer_id", limit)
+
+
+def top_haters(daily_hater_counts: DataFrame, review_date, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Customers with the most one- and two-star reviews on one day."""
+    return top_for_day(daily_hater_counts, review_date, "customer_id", limit)
+
+
+def top_backers(daily_backer_counts: DataFrame, review_date, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Customers with the most four- and five-star reviews on one day."""
+    return top_for_day(daily_backer_counts, review_date, "customer_id", limit)
