@@ -4,10 +4,10 @@ A ``row_number()`` window partitioned by product puts all reviews of a hot
 product into one task.  Instead the rows are sorted globally (a range
 shuffle on the full sort key, which splits a hot group over many tasks),
 numbered with a global index, and each row's position is its index minus
-the smallest index of its group plus one.  Only two small frames meet the
-driver-free plan: the row count of each sorted partition (one row per
-partition) and the first index of each group (an ordinary partial
-aggregate).
+the smallest index of its group plus one.  Besides the sort, the plan needs
+only two small aggregates: the row count of each sorted partition (one row
+per partition, broadcast) and the first index of each group per partition
+it spans.
 """
 
 from __future__ import annotations
