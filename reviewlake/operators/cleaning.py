@@ -107,8 +107,30 @@ def serving_typed(raw: DataFrame) -> DataFrame:
 
     Extra columns of ``raw`` (source file, line, arrival time) pass through so
     quarantine and streaming jobs can keep them.
+
+    The rating and date readings decide which rows survive.  They come out of
+    a one-row generator so each is evaluated once per row: with a plain
+    projection Catalyst would copy both readings into any filter placed on
+    them and evaluate them again.  The customer and flag readings stay
+    ordinary projections, so a query that never uses them never computes
+    them.
     """
-    return raw.transform(coerce_integers).transform(normalize_verified).transform(normalize_dates)
+    readings = F.struct(
+        text_to_int(F.col("star_rating")).alias("_star"),
+        serving_date(F.col("review_date")).alias("_day"),
+    )
+    return (
+        raw.select("*", F.inline(F.array(readings)))
+        .withColumns(
+            {
+                "customer_id": text_to_long(F.col("customer_id")),
+                "star_rating": F.col("_star"),
+                "review_date": F.col("_day"),
+                "verified_purchase": verified_flag(F.col("verified_purchase")),
+            }
+        )
+        .drop("_star", "_day")
+    )
 
 
 def serving_kept(typed: DataFrame) -> Column:
@@ -124,31 +146,12 @@ def clean_for_serving(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Serving rule set: read numbers, flag and date, then drop incomplete rows.
 
     One output row per surviving input row, repeats included.  ``keep`` names
-    extra input columns to carry along (for example ``arrived_at``).
-
-    The rating and date readings decide which rows survive.  They are
-    produced by a one-row generator so each is evaluated once per row: a
-    plain projection would let Catalyst copy both readings into the filter
-    below it and evaluate them twice.  The id null checks run first and are
-    pushed into the Parquet scan; the other readings stay ordinary
-    projections, so a query that never uses them never computes them.
+    extra input columns to carry along (for example ``arrived_at``).  The id
+    null checks run before any reading and are pushed into the Parquet scan.
     """
     present = raw.where(F.col("review_id").isNotNull() & F.col("product_id").isNotNull())
-    readings = F.struct(
-        text_to_int(F.col("star_rating")).alias("_star"),
-        serving_date(F.col("review_date")).alias("_day"),
-    )
-    read = present.select("*", F.inline(F.array(readings)))
-    return read.where(F.col("_star").isNotNull() & F.col("_day").isNotNull()).select(
-        "review_id",
-        "product_id",
-        text_to_long(F.col("customer_id")).alias("customer_id"),
-        F.col("_star").alias("star_rating"),
-        F.col("_day").alias("review_date"),
-        verified_flag(F.col("verified_purchase")).alias("verified_purchase"),
-        "review_body",
-        *keep,
-    )
+    typed = serving_typed(present)
+    return typed.where(serving_kept(typed)).select(*SERVING_COLUMNS, *keep)
 
 
 def rollup_kept(raw: DataFrame) -> Column:
