@@ -243,17 +243,19 @@ class TableStore:
         ``loaded_wins=False`` stored and loaded rows compete on the payload
         order alone (for example an arrival time placed first), so the result
         does not depend on the order loads come in.  ``loaded_unique`` promises
-        one loaded row per key, so a load into an empty table skips the merge.
+        one loaded row per key, so loaded rows need no collapsing first.
         """
         current = self.read(spec) if self.committed_versions(spec.name) else None
-        if current is None and loaded_unique:
-            self._write(df.repartitionByRange(*spec.range_columns()), spec)
-            return
-        self._write(merge_by_key(current, df, spec, payload_order, loaded_wins), spec)
+        self._write(merge_by_key(current, df, spec, payload_order, loaded_wins, loaded_unique), spec)
 
 
 def merge_by_key(
-    current: DataFrame | None, loaded: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True
+    current: DataFrame | None,
+    loaded: DataFrame,
+    spec: TableSpec,
+    payload_order=None,
+    loaded_wins: bool = True,
+    loaded_unique: bool = False,
 ) -> DataFrame:
     """``current`` with every key of ``loaded`` replaced by its loaded row.
 
@@ -263,14 +265,18 @@ def merge_by_key(
     and loaded rows are tagged (stored 0, loaded 1), range-partitioned on the
     key in the table's layout order, and the greatest ``(tag, payload)`` per
     key wins: the load beats the store.  The final aggregate reuses the range
-    partitioning, so the merge and the layout share one shuffle.
+    partitioning, so the merge and the layout share one shuffle.  With
+    ``loaded_unique`` the loaded rows are known to hold one row per key and
+    are not collapsed.
     """
     payload = list(payload_order or [c for c in spec.columns if c not in spec.key])
-    collapsed = (
-        loaded.groupBy(*spec.key)
-        .agg(F.max(F.struct(*payload)).alias("_w"))
-        .select(*spec.key, *[F.col(f"_w.{c}").alias(c) for c in payload])
-    )
+    collapsed = loaded
+    if not loaded_unique:
+        collapsed = (
+            loaded.groupBy(*spec.key)
+            .agg(F.max(F.struct(*payload)).alias("_w"))
+            .select(*spec.key, *[F.col(f"_w.{c}").alias(c) for c in payload])
+        )
     tagged = collapsed.select(*spec.columns, F.lit(1).alias("_load"))
     if current is None:
         return tagged.drop("_load").repartitionByRange(*spec.range_columns())

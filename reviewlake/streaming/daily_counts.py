@@ -47,7 +47,7 @@ def start_daily_counts_stream(feed_stream: DataFrame, store: TableStore, checkpo
     """Keep the four boards current: each micro-batch's new totals replace stored counts by key."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.select(*BOARD_COUNTS.columns), BOARD_COUNTS)
+        store.upsert(batch.select(*BOARD_COUNTS.columns), BOARD_COUNTS, loaded_unique=True)
 
     writer = (
         running_board_counts(feed_stream)
@@ -67,7 +67,7 @@ def start_daily_top_products_stream(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*BOARD_COUNTS.columns).cache()
         try:
-            store.upsert(batch, BOARD_COUNTS)
+            store.upsert(batch, BOARD_COUNTS, loaded_unique=True)
             # Bounded by the days of the calendar, whatever the batch holds.
             touched = F.broadcast(batch.select("review_date").distinct())
             day_counts = (

@@ -19,7 +19,7 @@ def start_rollup_stream(feed_stream: DataFrame, store: TableStore, checkpoint: s
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, specs.PRODUCT_REVIEWS)
+        store.upsert(batch, specs.PRODUCT_REVIEWS, loaded_unique=True)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
