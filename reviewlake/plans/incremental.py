@@ -74,8 +74,8 @@ def refresh_load(store: TableStore, rows: DataFrame, start, end) -> None:
         .groupBy(*BOARD_COUNTS.key)
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
-    kept = store.read(BOARD_COUNTS).join(touched, on=["board", "review_date"], how="left_anti")
-    store.replace(kept.unionByName(recounted.select(*BOARD_COUNTS.columns)), BOARD_COUNTS)
+    # Only the months of the touched days are read and rewritten.
+    store.replace_groups(recounted, BOARD_COUNTS, touched)
 
 
 def refresh_by_cutoffs(store: TableStore, feed: DataFrame, cutoffs) -> DataFrame:

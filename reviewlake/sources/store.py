@@ -2,8 +2,11 @@
 
 A store is a root folder on shared storage plus a file format.  Each table is
 a folder of numbered versions; every write (a snapshot replace or a keyed
-upsert) produces the next complete version and readers take the newest
-version whose write committed (``_SUCCESS``).  That gives:
+upsert) produces the next version and readers take the newest version whose
+write committed (``_SUCCESS``).  Tables laid out by month are versioned per
+month: a load that touches a few days writes only their months, and a reader
+takes each month from the newest committed version holding it (a whole-table
+version, marked ``_FULL``, hides all older months).  That gives:
 
 * snapshot replace: the new version holds only the new rows;
 * keyed upsert: the new version is the old version with every loaded key
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
+_MONTH_PREFIX = "review_month="
+_FULL_MARKER = "_FULL"
 
 
 @dataclass(frozen=True)
@@ -182,57 +187,102 @@ class TableStore:
         ]
         return max(existing, default=0) + 1
 
+    # -- month folders ------------------------------------------------------
+    def month_folders(self, spec: TableSpec) -> dict[str, str]:
+        """Month -> folder holding its current rows, for a table laid out by month.
+
+        A version written for some months only supersedes those months; a
+        whole-table version (marked ``_FULL`` before its data is written)
+        supersedes every month, so older versions are not looked at past it.
+        """
+        chosen: dict[str, str] = {}
+        for version in reversed(self.committed_versions(spec.name)):
+            vdir = self._version_dir(spec.name, version)
+            for name in self.files.children(vdir):
+                if name.startswith(_MONTH_PREFIX) and name[len(_MONTH_PREFIX):] not in chosen:
+                    chosen[name[len(_MONTH_PREFIX):]] = f"{vdir}/{name}"
+            if self.files.exists(f"{vdir}/{_FULL_MARKER}"):
+                break
+        return dict(sorted(chosen.items()))
+
+    def _load(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        reader = self.spark.read.format(self.fmt).options(**self.options).schema(spec.schema)
+        return reader.load(paths).select(*spec.columns)
+
+    def read_months(self, spec: TableSpec, months) -> DataFrame:
+        """Current rows of the given ``yyyy-MM`` months of a table laid out by month."""
+        folders = self.month_folders(spec)
+        return self._load(spec, [folders[m] for m in sorted(set(months)) if m in folders])
+
     # -- reads --------------------------------------------------------------
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table; an empty frame with its schema if never written."""
+        if spec.month_folders:
+            return self._load(spec, list(self.month_folders(spec).values()))
         versions = self.committed_versions(spec.name)
         if not versions:
             return self.spark.createDataFrame([], spec.schema)
-        path = self._version_dir(spec.name, versions[-1])
-        df = self.spark.read.format(self.fmt).options(**self.options).schema(
-            _with_month(spec.schema) if spec.month_folders else spec.schema
-        ).load(path)
-        return df.select(*spec.columns)
+        return self._load(spec, [self._version_dir(spec.name, versions[-1])])
 
     def read_span(self, spec: TableSpec, first_day, last_day) -> DataFrame:
         """Rows of a daily table dated ``first_day`` to ``last_day`` (inclusive).
 
-        The month-folder predicate lets Spark skip whole month folders; the
-        day predicate is pushed into Parquet row-group statistics.
+        Only the month folders of the span are listed and read; the day
+        predicate is pushed into Parquet row-group statistics.
         """
         if not spec.month_folders:
             raise ValueError(f"{spec.name} is not laid out by month")
-        versions = self.committed_versions(spec.name)
-        if not versions:
-            return self.spark.createDataFrame([], spec.schema)
-        months = (F.col("review_month") >= F.lit(f"{first_day:%Y-%m}")) & (
-            F.col("review_month") <= F.lit(f"{last_day:%Y-%m}")
-        )
+        lo, hi = f"{first_day:%Y-%m}", f"{last_day:%Y-%m}"
+        months = [m for m in self.month_folders(spec) if lo <= m <= hi]
         days = F.col("review_date").between(F.lit(first_day), F.lit(last_day))
-        df = self.spark.read.format(self.fmt).options(**self.options).schema(_with_month(spec.schema)).load(
-            self._version_dir(spec.name, versions[-1])
-        )
-        return df.where(months & days).select(*spec.columns)
+        return self.read_months(spec, months).where(days)
 
     def row_count(self, spec: TableSpec) -> int:
         return self.read(spec).count()
 
     # -- writes -------------------------------------------------------------
-    def _write(self, df: DataFrame, spec: TableSpec) -> None:
-        """Write ``df`` (already range-partitioned on the key) as the next version."""
+    def _write(self, df: DataFrame, spec: TableSpec, months_only: bool = False) -> None:
+        """Write ``df`` (already range-partitioned on the key) as the next version.
+
+        ``months_only`` writes a version that replaces just the months present
+        in ``df``; otherwise the version replaces the whole table.
+        """
         out = df.select(*spec.columns)
         if spec.month_folders:
             out = out.withColumn("review_month", F.date_format("review_date", "yyyy-MM"))
         out = out.sortWithinPartitions(*spec.sort_columns())
-        writer = out.write.format(self.fmt).options(**self.options).mode("errorifexists")
+        vdir = self._version_dir(spec.name, self._next_version(spec.name))
+        mode = "errorifexists"
+        if spec.month_folders and not months_only:
+            # Marked before any data lands: the version counts only once
+            # Spark commits it, and then it is known to be whole.
+            self.files.write_text(f"{vdir}/{_FULL_MARKER}", "")
+            mode = "append"
+        writer = out.write.format(self.fmt).options(**self.options).mode(mode)
         if spec.month_folders:
             writer = writer.partitionBy("review_month")
-        writer.save(self._version_dir(spec.name, self._next_version(spec.name)))
+        writer.save(vdir)
 
     def replace(self, df: DataFrame, spec: TableSpec) -> None:
         """Snapshot sink: the table becomes exactly ``df``; no earlier row survives."""
         self._write(df.repartitionByRange(*spec.range_columns()), spec)
 
+    def replace_groups(self, rows: DataFrame, spec: TableSpec, touched: DataFrame) -> None:
+        """Replace the stored rows of the ``touched`` groups (days, or board and day) with ``rows``.
+
+        ``touched`` holds one row per replaced group, with ``review_date`` and
+        any other group columns.  Only the months holding touched days are
+        read and rewritten; every other month stays as it is.
+        """
+        months = [r[0] for r in touched.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
+        if not months:
+            return
+        kept = self.read_months(spec, months).join(F.broadcast(touched), on=touched.columns, how="left_anti")
+        merged = kept.unionByName(rows.select(*spec.columns))
+        self._write(merged.repartitionByRange(*spec.range_columns()), spec, months_only=True)
+
     def upsert(
         self, df: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True, loaded_unique: bool = False
     ) -> None:
@@ -243,10 +293,20 @@ class TableStore:
         ``loaded_wins=False`` stored and loaded rows compete on the payload
         order alone (for example an arrival time placed first), so the result
         does not depend on the order loads come in.  ``loaded_unique`` promises
-        one loaded row per key, so loaded rows need no collapsing first.
+        one loaded row per key, so loaded rows need no collapsing first.  A
+        table laid out by month rewrites only the months the load touches.
         """
-        current = self.read(spec) if self.committed_versions(spec.name) else None
-        self._write(merge_by_key(current, df, spec, payload_order, loaded_wins, loaded_unique), spec)
+        if not self.committed_versions(spec.name):
+            self._write(merge_by_key(None, df, spec, payload_order, loaded_wins, loaded_unique), spec)
+            return
+        if spec.month_folders:
+            # One row per calendar month: a bounded list.
+            months = [r[0] for r in df.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
+            current = self.read_months(spec, months)
+            merged = merge_by_key(current, df, spec, payload_order, loaded_wins, loaded_unique)
+            self._write(merged, spec, months_only=True)
+            return
+        self._write(merge_by_key(self.read(spec), df, spec, payload_order, loaded_wins, loaded_unique), spec)
 
 
 def merge_by_key(
@@ -291,12 +351,6 @@ def merge_by_key(
     )
 
 
-def _with_month(schema: StructType) -> StructType:
-    from pyspark.sql.types import StringType, StructField
-
-    return StructType(list(schema.fields) + [StructField("review_month", StringType(), True)])
-
-
 def json_export(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, dates as ``yyyy-MM-dd`` text and nulls kept as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option(

@@ -70,14 +70,14 @@ def start_daily_top_products_stream(
             store.upsert(batch, BOARD_COUNTS, loaded_unique=True)
             # Bounded by the days of the calendar, whatever the batch holds.
             touched = F.broadcast(batch.select("review_date").distinct())
+            months = [r[0] for r in touched.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
             day_counts = (
-                store.read(BOARD_COUNTS)
+                store.read_months(BOARD_COUNTS, months)
                 .where(F.col("board") == "products")
                 .join(touched, on="review_date", how="left_semi")
             )
             fresh = top_per_day(day_counts.select("review_date", "product_id", "review_count"), "product_id", limit)
-            kept = store.read(DAILY_TOP_PRODUCTS).join(touched, on="review_date", how="left_anti")
-            store.replace(kept.unionByName(fresh), DAILY_TOP_PRODUCTS)
+            store.replace_groups(fresh, DAILY_TOP_PRODUCTS, touched)
         finally:
             batch.unpersist()
 

@@ -96,7 +96,28 @@ def test_day_reads_prune_month_folders(spark, sf0001):
     spec = specs.PRODUCT_REVIEW_COUNTS_BY_DATE
     day = dt.date(2024, 1, 17)
     span = store.read_span(spec, day, day)
-    plan = span._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(review_month" in plan
+    files = span.inputFiles()
+    assert files and all("review_month=2024-01/" in f for f in files)
     want = store.read(spec).where(F.col("review_date") == F.lit(day))
     assert spark_rows(span) == spark_rows(want)
+
+
+def test_month_tables_rewrite_only_touched_months(spark):
+    import datetime as dt
+
+    store = TableStore(spark, fresh_folder(spark, "test-store"))
+    spec = specs.PRODUCT_REVIEW_COUNTS_BY_DATE
+    schema = "review_date date, product_id string, review_count long"
+    d = dt.date
+    store.upsert(spark.createDataFrame([(d(2024, 1, 1), "A", 1), (d(2024, 2, 1), "A", 2)], schema), spec)
+    store.upsert(spark.createDataFrame([(d(2024, 2, 1), "A", 5), (d(2024, 2, 2), "B", 1)], schema), spec)
+    newest = store._version_dir(spec.name, store.committed_versions(spec.name)[-1])
+    assert [n for n in store.files.children(newest) if n.startswith("review_month=")] == ["review_month=2024-02"]
+    got = sorted((str(r[0]), r[1], r[2]) for r in store.read(spec).collect())
+    assert got == [("2024-01-01", "A", 1), ("2024-02-01", "A", 5), ("2024-02-02", "B", 1)]
+    touched = spark.createDataFrame([(d(2024, 1, 1),)], "review_date date")
+    store.replace_groups(spark.createDataFrame([(d(2024, 1, 1), "C", 7)], schema), spec, touched)
+    got = sorted((str(r[0]), r[1], r[2]) for r in store.read(spec).collect())
+    assert got == [("2024-01-01", "C", 7), ("2024-02-01", "A", 5), ("2024-02-02", "B", 1)]
+    store.replace(spark.createDataFrame([(d(2024, 3, 1), "Z", 9)], schema), spec)
+    assert [(str(r[0]), r[1], r[2]) for r in store.read(spec).collect()] == [("2024-03-01", "Z", 9)]
