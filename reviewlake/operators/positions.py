@@ -92,4 +92,4 @@ def with_group_positions(
             *[out[c] for c in out.columns],
             (out[index_column] - F.col("_start") + 1).cast("int").alias(position_column),
         )
-    return out.drop("_part")
+    return out.drop("_part", index_column)

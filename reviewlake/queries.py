@@ -75,8 +75,9 @@ def _busiest(df: DataFrame, column: str):
     return None if row is None else row[0]
 
 
-def _day_span(daily: DataFrame):
-    row = daily.agg(F.min("review_date"), F.max("review_date")).first()
+def _day_span(rows: DataFrame):
+    """The first and last review day of ``rows`` (None, None when empty)."""
+    row = rows.agg(F.min("review_date"), F.max("review_date")).first()
     return row[0], row[1]
 
 
@@ -461,7 +462,7 @@ def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.daily_tables_job(read_feed(spark, data_dir), store)
     boards = stored_boards(store)
     positioned_path = f"{root}/positioned_boards"
-    positioned_boards(boards).drop("_idx").write.parquet(positioned_path)
+    positioned_boards(boards).write.parquet(positioned_path)
     positioned = spark.read.parquet(positioned_path)
     requests_stream = parquet_stream(spark, table_path(data_dir, API_REQUESTS))
     run_to_end(start_ranking_request_stream(requests_stream, positioned, f"{root}/out", checkpoint))
