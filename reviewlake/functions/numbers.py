@@ -29,11 +29,12 @@ def strip_space(c: Column) -> Column:
 def _whole_number(c: Column, sql_type: str) -> Column:
     s = c.cast("string")
     # The integer part of plain decimal text is read exactly, so 64-bit ids
-    # keep every digit; exponent forms go through double.
+    # keep every digit; exponent forms are read as an exact decimal (wide
+    # enough for every 64-bit value) and cut toward zero.
     return (
         F.when(s.rlike(_PLAIN_DECIMAL), F.regexp_extract(s, _PLAIN_DECIMAL, 1).try_cast(sql_type))
         .when(s.rlike(_BARE_FRACTION), F.lit(0).cast(sql_type))
-        .when(s.rlike(NUMBER_PATTERN), strip_space(s).try_cast("double").try_cast(sql_type))
+        .when(s.rlike(NUMBER_PATTERN), strip_space(s).try_cast("decimal(38,18)").try_cast(sql_type))
     )
 
 
