@@ -471,16 +471,16 @@ def ranking_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sketches and the rating model ------------------------------------------------
 def approx_top_products_period(
-    spark: SparkSession, data_dir: str, first_day=None, last_day=None, k: int = 10
+    spark: SparkSession, data_dir: str, first_day=None, last_day=None, k: int = 10, epsilon: float = 0.001
 ) -> DataFrame:
-    """Approximate most reviewed products over a span (default: every review day), error at most 0.1% of rows."""
+    """Approximate most reviewed products over a span (default: every review day), error at most epsilon times the rows."""
     clean = _serving(spark, data_dir)
     if first_day is None or last_day is None:
         lo, hi = _day_span(clean)
         first_day = lo if first_day is None else first_day
         last_day = hi if last_day is None else last_day
     d1, d2 = rankings.check_span(first_day, last_day)
-    return approx_top_products(clean.where(F.col("review_date").between(F.lit(d1), F.lit(d2))), k)
+    return approx_top_products(clean.where(F.col("review_date").between(F.lit(d1), F.lit(d2))), k, epsilon)
 
 
 def approx_distinct_reviewers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
