@@ -12,13 +12,16 @@ from reviewlake.sources import specs
 from reviewlake.sources.store import TableSpec, TableStore
 
 # The stored table keeps each row's arrival time, so a later arrival wins
-# whatever order the micro-batches come in.
+# whatever order the micro-batches come in.  The review day is part of the
+# key, so the table is kept in month folders: a micro-batch rereads and
+# rewrites only the months its rows fall in.
 STREAMED_CUSTOMER_TABLE = TableSpec(
     name="reviews_by_customer_streamed",
     schema=StructType(list(specs.REVIEWS_BY_CUSTOMER.schema.fields) + [StructField("arrived_at", TimestampType())]),
     key=CUSTOMER_TABLE_KEY,
     cluster_by=specs.REVIEWS_BY_CUSTOMER.cluster_by,
     order=specs.REVIEWS_BY_CUSTOMER.order,
+    month_folders=True,
 )
 
 
