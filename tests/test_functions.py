@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.functions import iso_date, serving_date, serving_date_format, text_to_double, text_to_int, text_to_long, verified_flag
