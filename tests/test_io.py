@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-
 from reviewlake import queries
 from reviewlake.operators import cleaning, detail_tables
 from reviewlake.plans import jobs
