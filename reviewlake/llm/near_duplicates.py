@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import connected
@@ -40,7 +40,9 @@ MOST_DEMANDED = 8
 BROADCAST_NODES = 2_000_000
 # Pivots are worth their comparisons while common prefix shingles make more pairs for each node than this.
 FEW_PAIRS = 100
-PIVOT_ROUNDS = 12
+PIVOT_ROUNDS = 3
+# Shingles in buckets so many times as full as most are taken to be shared without counting them.
+OFTEN = 10
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +103,10 @@ def _demand(excess: np.ndarray, prefix: int) -> int:
 
 
 def _prefixes(texts: DataFrame, width: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """``node``, ``size``, ``demand``, ``shingle`` and its ``place`` from 1, for each prefix shingle of each document."""
+    """A row for each prefix shingle of each document: ``node``, ``size``, ``demand``, ``shingle``, its ``place`` from 1, and ``often``.
+
+    ``often`` marks shingles in buckets far fuller than most.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
 
     def run(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
@@ -118,13 +123,24 @@ def _prefixes(texts: DataFrame, width: int, percent: int, frequency: np.ndarray)
         node, size, demand = (np.repeat(np.array([x[i] for x in found], kind), taken) for i, kind in enumerate((np.int64, np.int32, np.int32)))
         place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken) + 1
         shingle = np.concatenate([x[3] for x in found]) if found else np.zeros(0, np.uint64)
-        return np.zeros(len(node), np.int64), [node, size, demand, shingle.view(np.int64), place.astype(np.int32)]
+        often = counts[shingle >> np.uint64(64 - _BUCKET_BITS)] > OFTEN * chance
+        return np.zeros(len(node), np.int64), [node, size, demand, shingle.view(np.int64), place.astype(np.int32), often]
 
-    return map_texts(texts.select("_text"), "node long, size int, demand int, shingle long, place int", run, [], "_text")
+    return map_texts(texts.select("_text"), "node long, size int, demand int, shingle long, place int, often boolean", run, [], "_text")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` of nodes a and b whose similarity reaches the threshold."""
+    """The ``pairs`` of nodes a and b whose similarity reaches the threshold, found from their texts."""
+    pairs = stored(pairs, "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if pairs.count() <= BROADCAST_NODES // 2:
+        nodes = F.broadcast(nodes)
+
+    def named(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
+        return np.arange(piece.num_rows), [pa.array([_name(x) for x in _sets(piece.column("_text"), width)], pa.int64())]
+
+    texts = map_texts(texts.select("_text"), "node long", named, ["_text"], "_text").join(nodes, "node", "left_semi")
+    texts = stored(texts.groupBy("node").agg(F.first("_text").alias("text")), "candidates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,47 +167,44 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
     alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
-    met = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
-    rows = prefixes.join(met, "shingle", "left_semi").groupBy("shingle", "node").agg(*[F.min(c).alias(c) for c in ("size", "demand", "place")])
-    rows = stored(rows, "prefixes")
-    several = rows.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
-    rows = stored(rows.join(several, "shingle", "left_semi"), "shared-prefixes")
-    nodes = rows.select("node").distinct()
-    groups = stored(nodes.select("node", F.col("node").alias("group")), "groups")
-    if groups.count() <= BROADCAST_NODES:
-        nodes = F.broadcast(nodes)
-
-    def named(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        return np.arange(piece.num_rows), [pa.array([_name(x) for x in _sets(piece.column("_text"), width)], pa.int64())]
-
-    texts = map_texts(texts.select("_text"), "node long", named, ["_text"], "_text").join(nodes, "node", "left_semi")
-    texts = stored(texts.groupBy("node").agg(F.min("_text").alias("text")), "candidates")
+    # One shuffle finds the shingles of several documents.  Frequent ones stay out of
+    # it: they are shared anyway, so no shingle brings many rows to one task.
+    same = Window.partitionBy("shingle")
+    rare = prefixes.where("not often").withColumns({"x": F.min("node").over(same), "y": F.max("node").over(same)}).where("x < y")
+    rows = rare.drop("x", "y").unionByName(prefixes.where("often")).drop("often").distinct()
+    rows = stored(rows, "shared-prefixes")
+    # Of two similar sets, few shingles may be in one only.  Those in no other document
+    # count against both; ``slack`` is what a set has spent of its half of the allowance
+    # up to a shingle, so two sets whose slacks there add up to more than 0 are out.
+    others = F.row_number().over(Window.partitionBy("node").orderBy("place"))
+    rows = stored(rows.withColumn("slack", (F.col("place") - others) * (100 + percent) - F.col("size") * (100 - percent)), "slacks")
+    groups = stored(rows.select("node", F.col("node").alias("group")).distinct(), "groups")
 
     for k in range(PIVOT_ROUNDS):
         placed = rows.join(groups, "node")
-        several = placed.groupBy("shingle").agg(F.count_distinct("group").alias("n"))
-        if several.agg(F.sum(F.expr("n * (n - 1) / 2"))).first()[0] <= FEW_PAIRS * groups.count():
+        met = placed.groupBy("shingle", "group").agg(F.min("slack").alias("slack")).groupBy("shingle").agg(F.expr("count(*) * count_if(slack <= 0)").alias("n"))
+        if (met.agg(F.sum("n")).first()[0] or 0) <= FEW_PAIRS * groups.count():
             break
-        pivots = placed.groupBy("shingle").agg(
-            F.min_by(F.struct("node", "group", "size"), F.xxhash64("node", F.lit(k))).alias("pivot"), F.min("group").alias("x"), F.max("group").alias("y")
-        )
-        pairs = placed.join(pivots.where("x < y"), "shingle").where("group <> pivot.group").where(alike.format("size", "pivot.size"))
-        pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"), F.min("demand").alias("demand"))
-        pairs = pairs.where("n >= demand").groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        links = stored(_similar(pairs, texts, width, percent), "links")
+        pivots = placed.where("slack <= 0").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "slack"), F.xxhash64("node", F.lit(k))).alias("pivot"))
+        pairs = placed.join(pivots, "shingle").where("group <> pivot.group and slack + pivot.slack <= 0").where(alike.format("size", "pivot.size"))
+        pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
+        links = stored(_similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, width, percent), "links")
         if links.isEmpty():
             break
         groups = _merged(groups, links)
 
     # All that is left: pairs in different groups that the prefixes do not rule out.
     placed = rows.join(groups, "node")
-    mixed = placed.select("shingle", "group").distinct()
-    meet = mixed.toDF("shingle", "x").join(mixed.toDF("shingle", "y"), "shingle").where("x < y")
-    members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place")
-    pairs = meet.join(members.toDF("shingle", "x", "a", "i"), ["shingle", "x"]).join(members.toDF("shingle", "y", "b", "j"), ["shingle", "y"])
-    pairs = pairs.where(alike.format("a.size", "b.size")).groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
-    # Up to the last common shingle, i + j - 2n are in one set only; so many at most may be in all.
-    pairs = pairs.where(f"n >= least(a.demand, b.demand) and {100 + percent} * (i + j - 2 * n) <= {100 - percent} * (a.size + b.size)")
+    mixed = placed.groupBy("shingle", "group").agg(F.min("slack").alias("slack"))
+    early = mixed.where("slack <= 0").toDF("shingle", "x", "p")
+    meet = early.join(mixed.toDF("shingle", "y", "q"), "shingle").where("x <> y and (q > 0 or x < y) and p + q <= 0")
+    members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place", "slack")
+    pairs = meet.join(members.toDF("shingle", "x", "a", "i", "s"), ["shingle", "x"]).where("s + q <= 0")
+    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "t"), ["shingle", "y"]).where("s + t <= 0").where(alike.format("a.size", "b.size"))
+    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"), "i": F.col("i") + F.col("j")})
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"))
+    # Up to the last common shingle, i - 2n are in one set only; so many at most may be in all.
+    pairs = pairs.where(f"n >= least(a.demand, b.demand) and {100 + percent} * (i - 2 * n) <= {100 - percent} * (a.size + b.size)")
     links = stored(_similar(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), texts, width, percent), "links")
     return groups if links.isEmpty() else _merged(groups, links)
 
