@@ -39,8 +39,8 @@ MOST_DEMANDED = 8
 # Node names are broadcast up to this count (8 bytes each), and joined by a shuffle beyond it.
 BROADCAST_NODES = 2_000_000
 # Pivots are worth their comparisons while common prefix shingles make more pairs for each node than this.
-FEW_PAIRS = 100
-PIVOT_ROUNDS = 3
+FEW_PAIRS = 10
+PIVOT_ROUNDS = 8
 # Shingles in buckets so many times as full as most are taken to be shared without counting them.
 OFTEN = 10
 
@@ -129,18 +129,18 @@ def _prefixes(texts: DataFrame, width: int, percent: int, frequency: np.ndarray)
     return map_texts(texts.select("_text"), "node long, size int, demand int, shingle long, place int, often boolean", run, [], "_text")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` of nodes a and b whose similarity reaches the threshold, found from their texts."""
+def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame, width: int, percent: int) -> tuple[DataFrame, bool]:
+    """The ``pairs`` of nodes a and b whose similarity reaches the threshold, and whether they are a tenth at least.
+
+    ``names`` has the node of each ``_key`` in ``texts``; only texts that the pairs need are moved.
+    """
     pairs = stored(pairs, "pairs")
+    count = pairs.count()
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if pairs.count() <= BROADCAST_NODES // 2:
-        nodes = F.broadcast(nodes)
-
-    def named(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        return np.arange(piece.num_rows), [pa.array([_name(x) for x in _sets(piece.column("_text"), width)], pa.int64())]
-
-    texts = map_texts(texts.select("_text"), "node long", named, ["_text"], "_text").join(nodes, "node", "left_semi")
-    texts = stored(texts.groupBy("node").agg(F.first("_text").alias("text")), "candidates")
+    keys = names.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("_key").alias("_key"))
+    if count <= BROADCAST_NODES // 2:
+        keys = F.broadcast(keys)
+    texts = stored(texts.select("_key", "_text").join(keys, "_key").groupBy("node").agg(F.first("_text").alias("text")), "candidates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +152,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    links = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
+    return links, 10 * links.count() >= count > 0
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(roots, "group", "left").select("node", F.coalesce("root", "group").alias("group")), "groups")
 
 
-def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
     alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
@@ -188,10 +189,10 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
         pivots = placed.where("slack <= 0").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "slack"), F.xxhash64("node", F.lit(k))).alias("pivot"))
         pairs = placed.join(pivots, "shingle").where("group <> pivot.group and slack + pivot.slack <= 0").where(alike.format("size", "pivot.size"))
         pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
-        links = stored(_similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, width, percent), "links")
-        if links.isEmpty():
-            break
+        links, many = _similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, names, width, percent)
         groups = _merged(groups, links)
+        if not many:
+            break
 
     # All that is left: pairs in different groups that the prefixes do not rule out.
     placed = rows.join(groups, "node")
@@ -205,8 +206,7 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"))
     # Up to the last common shingle, i - 2n are in one set only; so many at most may be in all.
     pairs = pairs.where(f"n >= least(a.demand, b.demand) and {100 + percent} * (i - 2 * n) <= {100 - percent} * (a.size + b.size)")
-    links = stored(_similar(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), texts, width, percent), "links")
-    return groups if links.isEmpty() else _merged(groups, links)
+    return _merged(groups, _similar(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), texts, names, width, percent)[0])
 
 
 def near_duplicate_groups(
@@ -227,14 +227,15 @@ def near_duplicate_groups(
     """
     kept = [c for c in ([doc_id] if keep is None else keep) if c.lower() not in ("n_shingles", "component_id")]
     texts = docs.select(F.struct(*kept).alias("_doc"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    texts = texts.withColumn("_key", F.xxhash64("_text"))
 
     def size(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
         sets = _sets(piece.column("_text"), width)
         names = [_name(x) if len(x) else None for x in sets]
         return np.arange(len(sets)), [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64())]
 
-    members = stored(map_texts(texts, "n_shingles long, node long", size, ["_doc", "_id"], "_text"), "members")
-    placed = members.join(_groups(texts, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = stored(map_texts(texts, "n_shingles long, node long", size, ["_doc", "_id", "_key"], "_text"), "members")
+    placed = members.join(_groups(texts, members.select("node", "_key"), width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = placed.where("group is not null").groupBy("group").agg(F.min("_id").alias("_least"))
     return placed.join(least, "group", "left").select("_doc.*", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
 
