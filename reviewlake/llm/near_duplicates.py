@@ -246,5 +246,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tex
     found = near_duplicate_groups(rows, width, percent, [doc_id, "_row"], text, doc_id)
     # An empty document is a group of its own; a repeated row is one document.
     group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    first = found.groupBy(group, F.when(group.isNull(), F.col("_row"))).agg(F.min(F.struct(doc_id, "_row")).alias("first"))
+    first = found.groupBy(group, F.when(group.isNull(), F.col("_row"))).agg(F.min(F.struct(F.col(doc_id).isNull(), doc_id, "_row")).alias("first"))
     return rows.join(first.select("first._row"), "_row").dropDuplicates(["_row"]).select("_all.*")
