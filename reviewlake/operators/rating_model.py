@@ -43,7 +43,8 @@ def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 15, reg: float
 
 def predicted_rating(probability) -> F.Column:
     """The rating on the more probable side (4-5 against 1-3), most likely within that side."""
-    p = vector_to_array(probability)
+    known = vector_to_array(probability)
+    p = [F.coalesce(F.get(known, F.lit(i)), F.lit(0.0)) for i in range(5)]  # the vector ends at the highest rating learnt
     positive = (p[3] + p[4]) > F.lit(0.5)
     best_high = F.when(p[4] >= p[3], F.lit(5)).otherwise(F.lit(4))
     best_low = F.when((p[0] >= p[1]) & (p[0] >= p[2]), F.lit(1)).when(p[1] >= p[2], F.lit(2)).otherwise(F.lit(3))
@@ -53,11 +54,14 @@ def predicted_rating(probability) -> F.Column:
 def star_rating_from_text(serving_clean: DataFrame, split_day: dt.date = SPLIT_DAY) -> DataFrame:
     """Fit on reviews before ``split_day``; predict every labeled review from that day on.
 
-    Returns review_id, star_rating (true) and predicted_rating (1 to 5).
+    Returns review_id, star_rating (true) and predicted_rating (1 to 5; null if
+    there is no earlier review to learn from).
     """
     labeled = labeled_reviews(serving_clean)
     train = labeled.where(F.col("review_date") < F.lit(split_day))
     test = labeled.where(F.col("review_date") >= F.lit(split_day))
+    if train.isEmpty():
+        return test.select("review_id", "star_rating", F.lit(None).cast("int").alias("predicted_rating"))
     model = rating_pipeline().fit(train)
     return model.transform(test).select(
         "review_id", "star_rating", predicted_rating(F.col("probability")).cast("int").alias("predicted_rating")

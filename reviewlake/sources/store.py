@@ -251,8 +251,10 @@ class TableStore:
         """
         out = df.select(*spec.columns)
         if spec.month_folders:
-            out = out.withColumn("review_month", F.date_format("review_date", "yyyy-MM"))
-        out = out.sortWithinPartitions(*spec.sort_columns())
+            # Never null, so that the writer takes this order as its own and does not sort by month anew.
+            out = out.withColumn("review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("")))
+        months = ["review_month"] if spec.month_folders else []
+        out = out.sortWithinPartitions(*months, *spec.sort_columns())
         vdir = self._version_dir(spec.name, self._next_version(spec.name))
         mode = "errorifexists"
         if spec.month_folders and not months_only:

@@ -6,13 +6,11 @@ may start with a byte-order mark, and may be cut off mid-record, so each file
 is parsed on its own by header name.  The parse is a chain of DataFrame
 steps, with no Python per row:
 
-1. split each file into physical lines (``posexplode``);
-2. count the quote characters of each line; a record ends at a line where
-   the running count of the file is even, i.e. outside quotes;
-3. glue the lines of each record back together with their line breaks;
-4. split a record into fields with an anchored regular expression (quoted
-   fields may hold commas, line breaks and doubled quotes) and map fields to
-   columns through the file's header.
+1. one regular expression cuts a file into records: a quote opens a quoted
+   field only at the field's start, and such a field may hold commas, line
+   breaks and doubled quotes; elsewhere quotes are text (``posexplode``);
+2. another cuts a record into fields, which are mapped to columns through the
+   file's header.
 
 A record whose field count differs from the header's, or whose quote never
 closes, is malformed and goes to quarantine with its position.  Every file
@@ -21,7 +19,7 @@ is read with an all-text schema: no type inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UPLOAD_FIELDS = (
@@ -34,15 +32,20 @@ UPLOAD_FIELDS = (
     "review_body",
     "marketplace",
 )
-# One field after the previous one (\G): a quoted field with doubled quotes,
-# or unquoted text without commas or quotes.
-_FIELD = r'\G(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A field: quoted, with whatever follows its closing quote, or plain text.  Loops
+# are possessive, so the matcher neither backtracks nor recurses on long fields.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_CLOSED = rf'(?:{_QUOTED}"[^,\n]*+|(?!")[^,\n]*+)'
+_ANY = rf'(?:{_QUOTED}(?:"[^,\n]*+|\z)|(?!")[^,\n]*+)'
+_RECORD = rf"{_ANY}(?:,{_ANY})*+(?:\n|\z)"
+_WHOLE_RECORD = rf"\A{_CLOSED}(?:,{_CLOSED})*+\z"
+_UNQUOTE = rf'(?s)\A"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
 
 def _unquoted(f):
     """Field text as written in the file: quoted text unescaped, unquoted empty text null."""
     return (
-        F.when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
+        F.when(f.startswith('"'), F.concat(F.replace(F.regexp_extract(f, _UNQUOTE, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, _UNQUOTE, 2)))
         .when(f == "", F.lit(None).cast("string"))
         .otherwise(f)
     )
@@ -52,49 +55,29 @@ def split_records(uploads: DataFrame) -> DataFrame:
     """Records of every file: file_name, record_no (0 = header), text, closed, header.
 
     ``closed`` is false for a file's last record when a quote is still open
-    at the end of the file.  ``header`` is the file's first line, carried on
+    at the end of the file.  ``header`` is the file's first record, carried on
     every record so no join back to the header is needed.
     """
     body = F.regexp_replace(F.col("content"), r"^\uFEFF", "")
-    pieces = F.split(body, "\n", -1)
-    lines = uploads.select(
-        "file_name",
-        F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "").alias("header"),
-        F.posexplode(pieces).alias("line_no", "line"),
-        F.size(pieces).alias("_pieces"),
-    ).where(~((F.col("line_no") == F.col("_pieces") - 1) & (F.col("line") == "")))
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    per_file = Window.partitionBy("file_name").orderBy("line_no")
-    ended = lines.withColumn(
-        "_open_after", (F.sum(quotes).over(per_file.rowsBetween(Window.unboundedPreceding, 0)) % 2) == 1
-    )
-    numbered = ended.withColumn(
-        "record_no",
-        F.coalesce(
-            F.sum(F.when(~F.col("_open_after"), 1).otherwise(0)).over(
-                per_file.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).cast("bigint"),
-    )
-    records = numbered.groupBy("file_name", "record_no").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
-        ).alias("_text"),
-        F.max_by(F.col("_open_after"), F.col("line_no")).alias("_open"),
-        F.first("header").alias("header"),
-    )
+    # The end of a file matches once more, as an empty record.
+    found = F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0))
+    files = uploads.select("file_name", F.slice(found, F.lit(1), F.size(found) - 1).alias("_records"))
+    records = files.select("file_name", F.get("_records", F.lit(0)).alias("_header"), F.posexplode("_records").alias("_no", "_text"))
     return records.select(
         "file_name",
-        "record_no",
-        F.regexp_replace("_text", "\r$", "").alias("text"),
-        (~F.col("_open")).alias("closed"),
-        "header",
+        F.col("_no").cast("bigint").alias("record_no"),
+        _without_line_end(F.col("_text")).alias("text"),
+        _without_line_end(F.col("_text")).rlike(_WHOLE_RECORD).alias("closed"),
+        _without_line_end(F.col("_header")).alias("header"),
     )
 
 
+def _without_line_end(text):
+    return F.regexp_replace(text, r"\r?\n\z", "")
+
+
 def _fields(text):
-    return F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf"\G,({_ANY})"), F.lit(1))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from reviewlake.operators.cleaning import clean_for_serving
 from reviewlake.operators.rankings import top_per_day
 from reviewlake.plans.incremental import BOARD_COUNTS
 from reviewlake.sources.store import TableSpec, TableStore
+from reviewlake.streaming.sources import held
 
 DAILY_TOP_PRODUCTS = TableSpec(
     name="daily_top_products",
@@ -47,7 +48,8 @@ def start_daily_counts_stream(feed_stream: DataFrame, store: TableStore, checkpo
     """Keep the four boards current: each micro-batch's new totals replace stored counts by key."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.select(*BOARD_COUNTS.columns), BOARD_COUNTS, loaded_unique=True)
+        with held(batch.select(*BOARD_COUNTS.columns)) as rows:
+            store.upsert(rows, BOARD_COUNTS, loaded_unique=True)
 
     writer = (
         running_board_counts(feed_stream)

@@ -10,6 +10,7 @@ from reviewlake.operators.cleaning import clean_for_serving
 from reviewlake.operators.detail_tables import CUSTOMER_TABLE_COLUMNS, CUSTOMER_TABLE_KEY, CUSTOMER_TABLE_PAYLOAD
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableSpec, TableStore
+from reviewlake.streaming.sources import held
 
 # The stored table keeps each row's arrival time, so a later arrival wins
 # whatever order the micro-batches come in.  The review day is part of the
@@ -31,7 +32,8 @@ def start_customer_table_stream(feed_stream: DataFrame, store: TableStore, check
     order = ("arrived_at", *CUSTOMER_TABLE_PAYLOAD)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, STREAMED_CUSTOMER_TABLE, payload_order=order, loaded_wins=False)
+        with held(batch) as rows:
+            store.upsert(rows, STREAMED_CUSTOMER_TABLE, payload_order=order, loaded_wins=False)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

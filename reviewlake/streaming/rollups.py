@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators.cleaning import clean_for_rollups
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableStore
+from reviewlake.streaming.sources import held
 
 
 def start_rollup_stream(feed_stream: DataFrame, store: TableStore, checkpoint: str, trigger=None):
@@ -19,7 +20,8 @@ def start_rollup_stream(feed_stream: DataFrame, store: TableStore, checkpoint: s
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, specs.PRODUCT_REVIEWS, loaded_unique=True)
+        with held(batch) as rows:
+            store.upsert(rows, specs.PRODUCT_REVIEWS, loaded_unique=True)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.sources.store import HadoopFiles
@@ -27,3 +30,13 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch kept while it is stored, so that each step of that reads it instead of computing it anew."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from reviewlake.operators import cleaning
+from reviewlake.operators import aggregates, cleaning
 from reviewlake.plans import jobs
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableStore, fresh_folder
@@ -61,3 +61,22 @@ def test_stored_table_is_laid_out_for_lookups(spark, sf0001):
     ranges.sort()
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2, "files hold disjoint product ranges"
+
+
+def test_month_folders_keep_the_layout_order(spark, sf0001):
+    """Every file of a month-foldered table is in layout order, by one sort."""
+    store = TableStore(spark, fresh_folder(spark, "month-layout"))
+    spec = specs.PRODUCT_REVIEW_COUNTS_BY_DATE
+    counts = aggregates.daily_product_counts(cleaning.clean_for_serving(read_feed(spark, sf0001)))
+    store.replace(counts.repartition(3), spec)
+    rows = store.read(spec).select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    order = [F.col(c) for c in ("_file", "_at")]
+    files = {}
+    for r in rows.orderBy(*order).collect():
+        files.setdefault(r["_file"], []).append(r)
+    key = [c for c in spec.cluster_by] + [c for c, _ in spec.order]
+    falling = {c for c, asc in spec.order if not asc}
+    for found in files.values():
+        for a, b in zip(found, found[1:]):
+            differing = next((c for c in key if a[c] != b[c]), None)
+            assert differing is None or (a[differing] > b[differing]) == (differing in falling)

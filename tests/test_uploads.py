@@ -120,3 +120,20 @@ def test_ingest_runs_each_file_once(spark, sf001):
     ingest.run(uploads)
     assert ingest.records().count() == upload_records(parse_uploads(uploads)).count()
     assert ingest.ledger().count() == uploads.count()
+
+
+def test_stray_quotes_and_long_fields(spark):
+    """Quotes inside unquoted fields are text; made-up bodies of 100,000 characters parse."""
+    header = "review_id,review_body,star_rating\n"
+    long = "so long, " * 11_000 + '""quoted"" ' * 1_000
+    content = header + 'R1,my 6" pan,5\nR2,6" by 8" pan,4\r\n,"a, ""b""\nc",3\nR4,"' + long + '",2\nR5,"open, "" till the end\n'
+    files = spark.createDataFrame([("a.csv", content), ("b.csv", ""), ("c.csv", header)], "file_name string, content string")
+    parsed = parse_uploads(files).cache()
+    good = {r.record_no: (r.review_id, r.review_body, r.star_rating) for r in upload_records(parsed).collect()}
+    assert good == {
+        1: ("R1", 'my 6" pan', "5"),
+        2: ("R2", '6" by 8" pan', "4"),
+        3: (None, 'a, "b"\nc', "3"),
+        4: ("R4", long.replace('""', '"'), "2"),
+    }
+    assert [(r.record_no, r.reason) for r in malformed_records(parsed).collect()] == [(5, "open_quote")]
