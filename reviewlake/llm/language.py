@@ -131,7 +131,9 @@ def learn(docs: DataFrame, rows: int = LABELLED_ROWS, text: str = "text", lang:
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         proto = file.read()
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(lang).alias("lang"), F.col(text).alias("_text"))
-    picked = known.orderBy(F.xxhash64("_id"), "_id", "_text").limit(rows)
+    # Only ids are sorted and broadcast, at most ``rows``; texts are read where they are.
+    picked = known.select("_id").where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(rows)
+    known = known.join(F.broadcast(picked), "_id", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, counts = _vocabulary(proto), Counter()
@@ -142,8 +144,7 @@ def learn(docs: DataFrame, rows: int = LABELLED_ROWS, text: str = "text", lang:
         keys = list(counts)
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), pa.array([counts[k] for k in keys], pa.int64())], ["lang", "piece", "n"])
 
-    spread = picked.repartition(docs.sparkSession.sparkContext.defaultParallelism, "_id")
-    found = spread.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
+    found = known.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages, pieces = sorted(found["lang"].unique()), _pieces(proto)
     chances = np.full((len(pieces), len(languages)), 0.1)
     chances[found["piece"], [languages.index(x) for x in found["lang"]]] += found["n"]
