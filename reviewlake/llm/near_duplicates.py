@@ -72,6 +72,28 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """For two to four buckets a shingle, a bit each that tells whether an odd number of a set's shingles falls in.
+
+    Two sets differ in at least as many shingles as in parities.
+    """
+    count = 64 << max(0, (2 * len(shingles) - 1).bit_length() - 6)
+    buckets = (mix(shingles) & np.uint64(count - 1)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=count).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _odd_ones(a: bytes, b: bytes) -> int:
+    """In how many buckets two sets' parities differ."""
+    x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
+    bits, least = 8 * max(len(a), len(b)), 8 * min(len(a), len(b))
+    if len(a) < len(b):
+        x, y = y, x
+    while bits > least:  # the two halves of more buckets make up fewer
+        bits //= 2
+        x = (x >> bits) ^ (x & ((1 << bits) - 1))
+    return (x ^ y).bit_count()
+
+
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall into each of 2**18 hash buckets."""
 
@@ -132,9 +154,23 @@ def _prefixes(texts: DataFrame, width: int, percent: int, frequency: np.ndarray)
 def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame, width: int, percent: int) -> tuple[DataFrame, bool]:
     """The ``pairs`` of nodes a and b whose similarity reaches the threshold, and whether they are a tenth at least.
 
-    ``names`` has the node of each ``_key`` in ``texts``; only texts that the pairs need are moved.
+    ``names`` has the node of each ``_key`` in ``texts``, with its ``size`` and ``parities``.  These
+    rule out most pairs that are not similar; only texts that the others need are moved.
     """
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("both").to_pylist()
+            sides = zip(batch.column("parities_a").to_pylist(), batch.column("parities_b").to_pylist())
+            fit = [(100 + percent) * _odd_ones(a, b) <= (100 - percent) * n for (a, b), n in zip(sides, both)]
+            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
+
     pairs = stored(pairs, "pairs")
+    asked = pairs.count()
+    traits = names.groupBy("node").agg(F.first(F.struct("size", "parities")).alias("t"))
+    sides = pairs.join(traits.select(F.col("node").alias("a"), F.col("t").alias("s")), "a").join(traits.withColumnRenamed("node", "b"), "b")
+    sides = sides.select("a", "b", F.expr("s.size + t.size").alias("both"), F.col("s.parities").alias("parities_a"), F.col("t.parities").alias("parities_b"))
+    pairs = stored(sides.mapInArrow(possible, "a long, b long"), "possible-pairs")
     count = pairs.count()
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     keys = names.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("_key").alias("_key"))
@@ -153,7 +189,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame, width: int, p
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     links = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
-    return links, 10 * links.count() >= count > 0
+    return links, 10 * links.count() >= asked > 0
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,6 +202,8 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
+    # Similar sets have common shingles enough for both sizes, so neither may have spent more than the rest.
+    within = f"{{0}} <= {percent} * ({{2}} - {{3}}) and {{1}} <= {percent} * ({{3}} - {{2}})"
     alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
     # One shuffle finds the shingles of several documents.  Frequent ones stay out of
@@ -177,6 +215,7 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
     # Of two similar sets, few shingles may be in one only.  Those in no other document
     # count against both; ``slack`` is what a set has spent of its half of the allowance
     # up to a shingle, so two sets whose slacks there add up to more than 0 are out.
+    # With both sizes known, each has an allowance of its own: see ``within``.
     others = F.row_number().over(Window.partitionBy("node").orderBy("place"))
     rows = stored(rows.withColumn("slack", (F.col("place") - others) * (100 + percent) - F.col("size") * (100 - percent)), "slacks")
     groups = stored(rows.select("node", F.col("node").alias("group")).distinct(), "groups")
@@ -187,7 +226,7 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
         if (met.agg(F.sum("n")).first()[0] or 0) <= FEW_PAIRS * groups.count():
             break
         pivots = placed.where("slack <= 0").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "slack"), F.xxhash64("node", F.lit(k))).alias("pivot"))
-        pairs = placed.join(pivots, "shingle").where("group <> pivot.group and slack + pivot.slack <= 0").where(alike.format("size", "pivot.size"))
+        pairs = placed.join(pivots, "shingle").where("group <> pivot.group").where(within.format("slack", "pivot.slack", "size", "pivot.size")).where(alike.format("size", "pivot.size"))
         pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
         links, many = _similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, names, width, percent)
         groups = _merged(groups, links)
@@ -201,11 +240,13 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
     meet = early.join(mixed.toDF("shingle", "y", "q"), "shingle").where("x <> y and (q > 0 or x < y) and p + q <= 0")
     members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place", "slack")
     pairs = meet.join(members.toDF("shingle", "x", "a", "i", "s"), ["shingle", "x"]).where("s + q <= 0")
-    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "t"), ["shingle", "y"]).where("s + t <= 0").where(alike.format("a.size", "b.size"))
-    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"), "i": F.col("i") + F.col("j")})
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"))
-    # Up to the last common shingle, i - 2n are in one set only; so many at most may be in all.
-    pairs = pairs.where(f"n >= least(a.demand, b.demand) and {100 + percent} * (i - 2 * n) <= {100 - percent} * (a.size + b.size)")
+    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "t"), ["shingle", "y"]).where(within.format("s", "t", "a.size", "b.size")).where(alike.format("a.size", "b.size"))
+    swap = F.expr("a > b")
+    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"), "i": F.when(swap, F.col("j")).otherwise(F.col("i")), "j": F.when(swap, F.col("i")).otherwise(F.col("j"))})
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
+    # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
+    only = f"{100 + percent} * ({{0}} - n) <= 100 * {{1}} - {percent} * {{2}}"
+    pairs = pairs.where("n >= least(a.demand, b.demand)").where(only.format("i", "a.size", "b.size")).where(only.format("j", "b.size", "a.size"))
     return _merged(groups, _similar(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), texts, names, width, percent)[0])
 
 
@@ -232,10 +273,11 @@ def near_duplicate_groups(
     def size(piece: pa.RecordBatch) -> tuple[np.ndarray, list]:
         sets = _sets(piece.column("_text"), width)
         names = [_name(x) if len(x) else None for x in sets]
-        return np.arange(len(sets)), [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64())]
+        parities = [_parities(x) if len(x) else None for x in sets]
+        return np.arange(len(sets)), [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()), pa.array(parities, pa.binary())]
 
-    members = stored(map_texts(texts, "n_shingles long, node long", size, ["_doc", "_id", "_key"], "_text"), "members")
-    placed = members.join(_groups(texts, members.select("node", "_key"), width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    members = stored(map_texts(texts, "n_shingles long, node long, parities binary", size, ["_doc", "_id", "_key"], "_text"), "members")
+    placed = members.drop("parities").join(_groups(texts, members.select("node", "_key", F.col("n_shingles").alias("size"), "parities"), width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = placed.where("group is not null").groupBy("group").agg(F.min("_id").alias("_least"))
     return placed.join(least, "group", "left").select("_doc.*", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
 
