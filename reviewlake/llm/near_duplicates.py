@@ -202,9 +202,6 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
-    # Similar sets have common shingles enough for both sizes, so neither may have spent more than the rest.
-    within = f"{{0}} <= {percent} * ({{2}} - {{3}}) and {{1}} <= {percent} * ({{3}} - {{2}})"
-    alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
     # One shuffle finds the shingles of several documents.  Frequent ones stay out of
     # it: they are shared anyway, so no shingle brings many rows to one task.
@@ -212,21 +209,24 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
     rare = prefixes.where("not often").withColumns({"x": F.min("node").over(same), "y": F.max("node").over(same)}).where("x < y")
     rows = rare.drop("x", "y").unionByName(prefixes.where("often")).drop("often").distinct()
     rows = stored(rows, "shared-prefixes")
-    # Of two similar sets, few shingles may be in one only.  Those in no other document
-    # count against both; ``slack`` is what a set has spent of its half of the allowance
-    # up to a shingle, so two sets whose slacks there add up to more than 0 are out.
-    # With both sizes known, each has an allowance of its own: see ``within``.
+    # ``reach`` is the size of the largest set that can be similar, given what a set has
+    # spent up to a shingle: those in no other document, and those beyond the first
+    # common ones that it demands.  Similar sets reach each other at enough shingles, and
+    # the smaller one then reaches its own size too (``early``).
     others = F.row_number().over(Window.partitionBy("node").orderBy("place"))
-    rows = stored(rows.withColumn("slack", (F.col("place") - others) * (100 + percent) - F.col("size") * (100 - percent)), "slacks")
+    spent = F.greatest(F.col("place") - others, F.col("place") - F.col("demand"))
+    rows = rows.withColumn("reach", F.floor((100 * F.col("size") - (100 + percent) * spent) / percent).cast("int"))
+    rows = stored(rows.where(f"100 * reach >= {percent} * size"), "reaches")
     groups = stored(rows.select("node", F.col("node").alias("group")).distinct(), "groups")
+    meeting = [F.min("size").alias("size"), F.max("reach").alias("reach"), F.max(F.expr("size <= reach")).alias("early")]
 
     for k in range(PIVOT_ROUNDS):
         placed = rows.join(groups, "node")
-        met = placed.groupBy("shingle", "group").agg(F.min("slack").alias("slack")).groupBy("shingle").agg(F.expr("count(*) * count_if(slack <= 0)").alias("n"))
+        met = placed.groupBy("shingle", "group").agg(*meeting).groupBy("shingle").agg(F.expr("count(*) * count_if(early)").alias("n"))
         if (met.agg(F.sum("n")).first()[0] or 0) <= FEW_PAIRS * groups.count():
             break
-        pivots = placed.where("slack <= 0").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "slack"), F.xxhash64("node", F.lit(k))).alias("pivot"))
-        pairs = placed.join(pivots, "shingle").where("group <> pivot.group").where(within.format("slack", "pivot.slack", "size", "pivot.size")).where(alike.format("size", "pivot.size"))
+        pivots = placed.where("size <= reach").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "reach"), F.xxhash64("node", F.lit(k))).alias("pivot"))
+        pairs = placed.join(pivots, "shingle").where("group <> pivot.group and size <= pivot.reach and pivot.size <= reach")
         pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
         links, many = _similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, names, width, percent)
         groups = _merged(groups, links)
@@ -235,14 +235,16 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
 
     # All that is left: pairs in different groups that the prefixes do not rule out.
     placed = rows.join(groups, "node")
-    mixed = placed.groupBy("shingle", "group").agg(F.min("slack").alias("slack"))
-    early = mixed.where("slack <= 0").toDF("shingle", "x", "p")
-    meet = early.join(mixed.toDF("shingle", "y", "q"), "shingle").where("x <> y and (q > 0 or x < y) and p + q <= 0")
-    members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place", "slack")
-    pairs = meet.join(members.toDF("shingle", "x", "a", "i", "s"), ["shingle", "x"]).where("s + q <= 0")
-    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "t"), ["shingle", "y"]).where(within.format("s", "t", "a.size", "b.size")).where(alike.format("a.size", "b.size"))
+    mixed = placed.groupBy("shingle", "group").agg(*meeting)
+    early = mixed.where("early").drop("early").toDF("shingle", "x", "size_x", "reach_x")
+    meet = early.join(mixed.toDF("shingle", "y", "size_y", "reach_y", "early_y"), "shingle")
+    meet = meet.where("x <> y and (x < y or not early_y) and size_x <= reach_y and size_y <= reach_x")
+    members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place", "reach")
+    pairs = meet.join(members.toDF("shingle", "x", "a", "i", "r"), ["shingle", "x"]).where("a.size <= reach_y and size_y <= r")
+    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "s"), ["shingle", "y"]).where("a.size <= s and b.size <= r")
     swap = F.expr("a > b")
-    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"), "i": F.when(swap, F.col("j")).otherwise(F.col("i")), "j": F.when(swap, F.col("i")).otherwise(F.col("j"))})
+    i, j = F.when(swap, F.col("j")).otherwise(F.col("i")), F.when(swap, F.col("i")).otherwise(F.col("j"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), i.alias("i"), j.alias("j"))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
     # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
     only = f"{100 + percent} * ({{0}} - n) <= 100 * {{1}} - {percent} * {{2}}"
