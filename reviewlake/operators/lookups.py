@@ -30,7 +30,7 @@ def lookup_product_reviews_by_star(
 
 def lookup_customer_reviews(reviews_by_customer: DataFrame, customer_id: int) -> DataFrame:
     """All reviews of one customer: newest review day first, then review ids descending."""
-    return reviews_by_customer.where(F.col("customer_id") == F.lit(int(customer_id))).orderBy(
+    return reviews_by_customer.where(F.col("customer_id") == F.lit(None if customer_id is None else int(customer_id))).orderBy(
         F.col("review_date").desc(), F.col("review_id").desc()
     )
 
@@ -42,7 +42,7 @@ def lookup_product_stats(product_stats: DataFrame, product_id: str) -> DataFrame
 
 def lookup_customer_total(customer_totals: DataFrame, customer_id: int) -> DataFrame:
     """One customer's verified review count; the null customer group never matches."""
-    return customer_totals.where(F.col("customer_id") == F.lit(int(customer_id)))
+    return customer_totals.where(F.col("customer_id") == F.lit(None if customer_id is None else int(customer_id)))
 
 
 def lookup_product_trend(monthly_trends: DataFrame, product_id: str) -> DataFrame:

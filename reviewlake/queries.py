@@ -235,6 +235,8 @@ def _day_ranking(spark, data_dir, builder, id_column, review_date, limit):
     clean = _serving(spark, data_dir)
     if review_date is None:
         review_date = _busiest(clean, "review_date")
+    if review_date is None:  # no reviews, so any day has an empty ranking
+        review_date = "1970-01-01"
     return rankings.top_for_day(builder(clean), review_date, id_column, limit)
 
 
@@ -477,6 +479,8 @@ def approx_top_products_period(
     clean = _serving(spark, data_dir)
     if first_day is None or last_day is None:
         lo, hi = _day_span(clean)
+        if lo is None:  # no reviews, so any span has an empty ranking
+            return approx_top_products(clean, k, epsilon)
         first_day = lo if first_day is None else first_day
         last_day = hi if last_day is None else last_day
     d1, d2 = rankings.check_span(first_day, last_day)

@@ -111,6 +111,7 @@ class HadoopFiles:
     """Folder listing through Spark's Hadoop file system layer (any scheme)."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -133,12 +134,18 @@ class HadoopFiles:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
     def write_text(self, path: str, text: str) -> None:
-        p, fs = self._fs(path)
-        out = fs.create(p, True)
+        """Write a small file whole or not at all: under a new name first, then renamed over an earlier one."""
+        new, fs = self._fs(f"{path}.{uuid.uuid4().hex[:12]}.new")
+        out = fs.create(new, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        how = self._gateway.new_array(hadoop.Options.Rename, 1)
+        how[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(fs.getUri(), self._conf)
+        files.rename(fs.makeQualified(new), fs.makeQualified(hadoop.Path(path)), how)
 
     def read_text(self, path: str) -> str:
         p, fs = self._fs(path)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from reviewlake import queries
 from reviewlake.operators import cleaning, detail_tables
 from reviewlake.plans import jobs
 from reviewlake.plans.exports import export_reviews_json
 from reviewlake.sources import specs
-from reviewlake.sources.store import TableStore, fresh_folder
+from reviewlake.sources.store import HadoopFiles, TableStore, fresh_folder
 from reviewlake.sources.tables import csv_scan
 
 
@@ -88,3 +90,31 @@ def test_json_export_keeps_nulls(spark):
     json_export(df, path)
     lines = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
     assert lines == [{"product_id": "P1", "review_body": None, "star_rating": 5}]
+
+
+def test_small_files_are_replaced_whole_or_not_at_all(spark):
+    files, path = HadoopFiles(spark), f"{fresh_folder(spark, 'test-text')}/progress.json"
+    files.write_text(path, "first")
+    files.write_text(path, "second")
+    assert files.read_text(path) == "second"
+    with pytest.raises(UnicodeEncodeError):
+        files.write_text(path, "a lone surrogate made up to break the write: \ud800")
+    assert files.read_text(path) == "second"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.top_reviewed_products,
+        queries.top_verified_customers,
+        queries.top_haters,
+        queries.top_backers,
+        queries.lookup_customer_reviews,
+        queries.lookup_customer_total,
+        queries.approx_top_products_period,
+    ],
+)
+def test_an_empty_feed_gives_empty_answers(spark, sf0001, query):
+    folder = fresh_folder(spark, "test-empty")
+    spark.read.parquet(f"{sf0001}/review_feed.parquet").limit(0).write.parquet(f"{folder}/review_feed.parquet")
+    assert query(spark, folder).count() == 0
