@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,10 @@ FEW_PAIRS = 10
 PIVOT_ROUNDS = 8
 # Shingles in buckets so many times as full as most are taken to be shared without counting them.
 OFTEN = 10
+# Sets that share a shingle are compared in blocks of about so many.
+BLOCK = 32
+# Pairs looked at together in memory.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +87,12 @@ def _parities(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(buckets, minlength=count).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parities of 256 buckets, whatever the size of the set, as four numbers."""
+    odd = np.bincount((mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _odd_ones(a: bytes, b: bytes) -> int:
     """In how many buckets two sets' parities differ."""
     x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
@@ -200,6 +211,70 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(roots, "group", "left").select("node", F.coalesce("root", "group").alias("group")), "groups")
 
 
+def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes a and b in different groups that neither their prefixes nor their sketches rule out.
+
+    The sets at a shingle are dealt into blocks, and blocks are paired; only possible pairs leave a pair
+    of blocks.  A group that fills blocks of its own is never compared with itself.
+    """
+    sketches = names.groupBy("node").agg(F.first("sketch").alias("sketch"))
+    placed = rows.join(groups, "node")
+    met = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+    pool = F.sum(F.when(F.col("n") < BLOCK, F.col("n")))
+    shared = met.groupBy("shingle").agg(F.count("*").alias("groups"), pool.alias("pool"), F.min("size").alias("least"), F.max("reach").alias("most"))
+    met = met.select("shingle", "group", "n").join(shared.where("groups > 1"), "shingle")
+    members = placed.join(met, ["shingle", "group"]).where("size <= most and least <= reach").join(sketches, "node")
+    own = F.when(F.col("n") >= BLOCK, F.col("group"))
+    parts = F.ceil(F.when(own.isNull(), F.col("pool")).otherwise(F.col("n")) / BLOCK)
+    number = F.pmod(F.xxhash64(F.when(own.isNull(), F.col("group")).otherwise(F.col("node"))), parts)
+    blocks = members.groupBy("shingle", own.alias("own"), number.alias("number")).agg(
+        F.collect_list(F.struct("node", "group", "size", "demand", "place", "reach", "sketch")).alias("sets")
+    )
+    blocks = stored(blocks.select("shingle", "own", F.struct(F.coalesce("own", F.lit(0)), F.col("own").isNull(), "number").alias("block"), "sets"), "blocks")
+    both = blocks.toDF("shingle", "own_x", "block_x", "x").join(blocks.toDF("shingle", "own_y", "block_y", "y"), "shingle")
+    both = both.where("block_x <= block_y and not coalesce(own_x = own_y, false)").select((F.col("block_x") == F.col("block_y")).alias("same"), "x", "y")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = batch.column("same").to_numpy(zero_copy_only=False)
+            sides = [_members(batch.column(c)) for c in ("x", "y")]
+            (first_x, count_x, x), (first_y, count_y, y) = sides
+            ends = np.cumsum(count_x * count_y)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // PAIRS_AT_ONCE)) + 1), len(ends)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                pairs = count_x[lo:hi] * count_y[lo:hi]
+                row = np.repeat(np.arange(lo, hi), pairs)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+                i, j = first_x[row] + at // count_y[row], first_y[row] + at % count_y[row]
+                fit = (x["group"][i] != y["group"][j]) & (~same[row] | (x["node"][i] < y["node"][j]))
+                fit &= (x["size"][i] <= y["reach"][j]) & (y["size"][j] <= x["reach"][i])
+                i, j = i[fit], j[fit]
+                odd = np.bitwise_count(x["sketch"][i] ^ y["sketch"][j]).sum(axis=1, dtype=np.int64)
+                fit = (100 + percent) * odd <= (100 - percent) * (x["size"][i].astype(np.int64) + y["size"][j])
+                i, j = i[fit], j[fit]
+                swap = x["node"][i] > y["node"][j]
+                names = ("node", "size", "place")
+                a = [np.where(swap, y[c][j], x[c][i]) for c in names]
+                b = [np.where(swap, x[c][i], y[c][j]) for c in names]
+                columns = [*a, *b, np.minimum(x["demand"][i], y["demand"][j])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "size_a", "i", "b", "size_b", "j", "demand"])
+
+    pairs = both.mapInArrow(run, "a long, size_a int, i int, b long, size_b int, j int, demand int")
+    pairs = pairs.groupBy("a", "b", "size_a", "size_b", "demand").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
+    # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
+    only = f"{100 + percent} * ({{0}} - n) <= 100 * {{1}} - {percent} * {{2}}"
+    return pairs.where("n >= demand").where(only.format("i", "size_a", "size_b")).where(only.format("j", "size_b", "size_a")).select("a", "b")
+
+
+def _members(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Where the sets of each list start, how many they are, and the traits of all."""
+    count = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = lists.flatten()
+    traits = dict(zip((f.name for f in flat.type), flat.flatten()))
+    sketches = traits.pop("sketch").flatten().to_numpy().reshape(-1, 4)
+    return np.cumsum(count) - count, count, {k: v.to_numpy() for k, v in traits.items()} | {"sketch": sketches}
+
+
 def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
@@ -207,8 +282,7 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
     # it: they are shared anyway, so no shingle brings many rows to one task.
     same = Window.partitionBy("shingle")
     rare = prefixes.where("not often").withColumns({"x": F.min("node").over(same), "y": F.max("node").over(same)}).where("x < y")
-    rows = rare.drop("x", "y").unionByName(prefixes.where("often")).drop("often").distinct()
-    rows = stored(rows, "shared-prefixes")
+    rows = rare.drop("x", "y", "often").distinct().unionByName(prefixes.where("often").drop("often").distinct())
     # ``reach`` is the size of the largest set that can be similar, given what a set has
     # spent up to a shingle: those in no other document, and those beyond the first
     # common ones that it demands.  Similar sets reach each other at enough shingles, and
@@ -233,23 +307,8 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
         if not many:
             break
 
-    # All that is left: pairs in different groups that the prefixes do not rule out.
-    placed = rows.join(groups, "node")
-    mixed = placed.groupBy("shingle", "group").agg(*meeting)
-    early = mixed.where("early").drop("early").toDF("shingle", "x", "size_x", "reach_x")
-    meet = early.join(mixed.toDF("shingle", "y", "size_y", "reach_y", "early_y"), "shingle")
-    meet = meet.where("x <> y and (x < y or not early_y) and size_x <= reach_y and size_y <= reach_x")
-    members = placed.select("shingle", "group", F.struct("node", "size", "demand").alias("member"), "place", "reach")
-    pairs = meet.join(members.toDF("shingle", "x", "a", "i", "r"), ["shingle", "x"]).where("a.size <= reach_y and size_y <= r")
-    pairs = pairs.join(members.toDF("shingle", "y", "b", "j", "s"), ["shingle", "y"]).where("a.size <= s and b.size <= r")
-    swap = F.expr("a > b")
-    i, j = F.when(swap, F.col("j")).otherwise(F.col("i")), F.when(swap, F.col("i")).otherwise(F.col("j"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), i.alias("i"), j.alias("j"))
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
-    # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
-    only = f"{100 + percent} * ({{0}} - n) <= 100 * {{1}} - {percent} * {{2}}"
-    pairs = pairs.where("n >= least(a.demand, b.demand)").where(only.format("i", "a.size", "b.size")).where(only.format("j", "b.size", "a.size"))
-    return _merged(groups, _similar(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), texts, names, width, percent)[0])
+    # All that is left: pairs in different groups.
+    return _merged(groups, _similar(_candidates(rows, groups, names, percent), texts, names, width, percent)[0])
 
 
 def near_duplicate_groups(
@@ -276,10 +335,14 @@ def near_duplicate_groups(
         sets = _sets(piece.column("_text"), width)
         names = [_name(x) if len(x) else None for x in sets]
         parities = [_parities(x) if len(x) else None for x in sets]
-        return np.arange(len(sets)), [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()), pa.array(parities, pa.binary())]
-
-    members = stored(map_texts(texts, "n_shingles long, node long, parities binary", size, ["_doc", "_id", "_key"], "_text"), "members")
-    placed = members.drop("parities").join(_groups(texts, members.select("node", "_key", F.col("n_shingles").alias("size"), "parities"), width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
+        sketches = [_sketch(x) if len(x) else None for x in sets]
+        sizes = pa.array([len(x) for x in sets], pa.int64())
+        return np.arange(len(sets)), [sizes, pa.array(names, pa.int64()), pa.array(parities, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
+
+    columns = "n_shingles long, node long, parities binary, sketch array<long>"
+    members = stored(map_texts(texts, columns, size, ["_doc", "_id", "_key"], "_text"), "members")
+    names = members.select("node", "_key", F.col("n_shingles").alias("size"), "parities", "sketch")
+    placed = members.drop("parities", "sketch").join(_groups(texts, names, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = placed.where("group is not null").groupBy("group").agg(F.min("_id").alias("_least"))
     return placed.join(least, "group", "left").select("_doc.*", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
 
