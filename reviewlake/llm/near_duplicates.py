@@ -271,7 +271,7 @@ def _members(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.
     count = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = lists.flatten()
     traits = dict(zip((f.name for f in flat.type), flat.flatten()))
-    sketches = traits.pop("sketch").flatten().to_numpy().reshape(-1, 4)
+    sketches = traits.pop("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, 4)
     return np.cumsum(count) - count, count, {k: v.to_numpy() for k, v in traits.items()} | {"sketch": sketches}
 
 
