@@ -88,8 +88,8 @@ def _parities(shingles: np.ndarray) -> bytes:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parities of 256 buckets, whatever the size of the set, as four numbers."""
-    odd = np.bincount((mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    """The parities of 512 buckets, whatever the size of the set, as eight numbers."""
+    odd = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=512).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
@@ -249,8 +249,11 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
                 fit = (x["group"][i] != y["group"][j]) & (~same[row] | (x["node"][i] < y["node"][j]))
                 fit &= (x["size"][i] <= y["reach"][j]) & (y["size"][j] <= x["reach"][i])
                 i, j = i[fit], j[fit]
+                # Those in one set only, at least: by the places of this shingle, and by the parities.
+                total, ahead = x["size"][i].astype(np.int64) + y["size"][j], x["place"][i] - y["place"][j]
+                apart = np.abs(ahead) + np.abs(x["size"][i] - y["size"][j] - ahead)
                 odd = np.bitwise_count(x["sketch"][i] ^ y["sketch"][j]).sum(axis=1, dtype=np.int64)
-                fit = (100 + percent) * odd <= (100 - percent) * (x["size"][i].astype(np.int64) + y["size"][j])
+                fit = (100 + percent) * np.maximum(apart, odd) <= (100 - percent) * total
                 i, j = i[fit], j[fit]
                 swap = x["node"][i] > y["node"][j]
                 names = ("node", "size", "place")
@@ -271,7 +274,7 @@ def _members(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.
     count = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = lists.flatten()
     traits = dict(zip((f.name for f in flat.type), flat.flatten()))
-    sketches = traits.pop("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, 4)
+    sketches = traits.pop("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, 8)
     return np.cumsum(count) - count, count, {k: v.to_numpy() for k, v in traits.items()} | {"sketch": sketches}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -102,6 +103,21 @@ def test_near_duplicate_groups(docs, monkeypatch, few):
     assert Counter(map(tuple, got)) == components(documents())
 
 
+def test_sets_near_the_threshold_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", 10**9)  # no pivots: blocks alone find all links
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rand, rows = random.Random(5), []
+    for i in range(120):  # invented words: most texts that change four words of a common one link only with that which changes two
+        words = [f"w{i % 3}x{k}" for k in range(300)]
+        for k in rand.sample(range(300), 2 if i < 3 else rand.choice([4, 5])):
+            words[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(words), None))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    want = components(rows)
+    assert 3 < len({g for _, _, g in want}) < 120
+    assert Counter(map(tuple, got.collect())) == want
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
