@@ -58,6 +58,11 @@ def daily_product_counts(serving_clean: DataFrame) -> DataFrame:
     return _daily_counts(serving_clean, "product_id")
 
 
+def marketplace_daily_counts(serving_clean: DataFrame) -> DataFrame:
+    """Per review day and marketplace: serving-cleaned reviews, which carry ``marketplace``."""
+    return serving_clean.groupBy("review_date", "marketplace").agg(F.count(F.lit(1)).alias("review_count"))
+
+
 def daily_verified_counts(serving_clean: DataFrame) -> DataFrame:
     """Per review day and known customer: verified serving-cleaned reviews."""
     rows = _known_customers(serving_clean).where(F.col("verified_purchase"))

@@ -99,6 +99,15 @@ def top_for_period(
     return rank_top(period_totals(daily, first_day, last_day, id_column), id_column, limit)
 
 
+def top_for_period_by_marketplace(serving_clean: DataFrame, first_day, last_day, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Within each marketplace, the ``limit`` products with the most reviews over a span: marketplace, rank, id, review_count."""
+    n, (d1, d2) = check_limit(limit), check_span(first_day, last_day)
+    rows = serving_clean.where(F.col("review_date").between(F.lit(d1), F.lit(d2)))
+    totals = rows.groupBy("marketplace", "product_id").agg(F.count(F.lit(1)).alias("review_count"))
+    rank = F.row_number().over(Window.partitionBy("marketplace").orderBy(*_order("product_id"))).cast("int")
+    return totals.withColumn("rank", rank).where(F.col("rank") <= n).select("marketplace", "rank", "product_id", "review_count")
+
+
 def top_per_day(daily: DataFrame, id_column: str, limit: int = DEFAULT_LIMIT, partition_extra=()) -> DataFrame:
     """The top ``limit`` ids of every review day: review_date, rank, id, review_count."""
     n = check_limit(limit)

@@ -164,6 +164,11 @@ def daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.daily_product_counts(_serving(spark, data_dir))
 
 
+def marketplace_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review day and marketplace: serving-cleaned reviews, to compare marketplaces."""
+    return aggregates.marketplace_daily_counts(cleaning.clean_for_serving(read_feed(spark, data_dir), keep=["marketplace"]))
+
+
 def daily_verified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review day and customer: verified serving-cleaned reviews."""
     return aggregates.daily_verified_counts(_serving(spark, data_dir))
@@ -260,16 +265,20 @@ def top_backers(spark: SparkSession, data_dir: str, review_date=None, limit: int
     return _day_ranking(spark, data_dir, aggregates.daily_backer_counts, "customer_id", review_date, limit)
 
 
-def _period_ranking(spark, data_dir, builder, id_column, first_day, last_day, limit):
-    clean = _serving(spark, data_dir)
-    daily = builder(clean)
+def _span(clean: DataFrame, first_day, last_day) -> tuple:
+    """The given days; the first and last review day stand in for missing ones."""
     if first_day is None or last_day is None:
         lo, hi = _day_span(clean)
         if lo is None:
             lo = hi = "1970-01-01"
         first_day = lo if first_day is None else first_day
         last_day = hi if last_day is None else last_day
-    return rankings.top_for_period(daily, first_day, last_day, id_column, limit)
+    return first_day, last_day
+
+
+def _period_ranking(spark, data_dir, builder, id_column, first_day, last_day, limit):
+    clean = _serving(spark, data_dir)
+    return rankings.top_for_period(builder(clean), *_span(clean, first_day, last_day), id_column, limit)
 
 
 def top_products_period(spark: SparkSession, data_dir: str, first_day=None, last_day=None, limit: int = 10) -> DataFrame:
@@ -277,6 +286,14 @@ def top_products_period(spark: SparkSession, data_dir: str, first_day=None, last
     return _period_ranking(spark, data_dir, aggregates.daily_product_counts, "product_id", first_day, last_day, limit)
 
 
+def top_products_period_by_marketplace(
+    spark: SparkSession, data_dir: str, first_day=None, last_day=None, limit: int = 10
+) -> DataFrame:
+    """Most reviewed products of each marketplace over a span of days (default: every review day)."""
+    clean = cleaning.clean_for_serving(read_feed(spark, data_dir), keep=["marketplace"])
+    return rankings.top_for_period_by_marketplace(clean, *_span(clean, first_day, last_day), limit)
+
+
 def top_verified_customers_period(spark: SparkSession, data_dir: str, first_day=None, last_day=None, limit: int = 10) -> DataFrame:
     """Customers with the most verified reviews over a span of days."""
     return _period_ranking(spark, data_dir, aggregates.daily_verified_counts, "customer_id", first_day, last_day, limit)
