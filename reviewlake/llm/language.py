@@ -49,7 +49,7 @@ def _pieces(model: bytes) -> list[bytes]:
 
 @dataclass
 class PieceModel:
-    """``languages``, and for each piece its hash and its probability in each of them."""
+    """``languages``, and for each piece its hash, which no other has, and its probability in each of them."""
 
     languages: list[str]
     hashes: np.ndarray
@@ -146,11 +146,14 @@ def learn(docs: DataFrame, rows: int = LABELLED_ROWS, text: str = "text", lang:
 
     found = known.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages, pieces = sorted(found["lang"].unique()), _pieces(proto)
-    chances = np.full((len(pieces), len(languages)), 0.1)
-    chances[found["piece"], [languages.index(x) for x in found["lang"]]] += found["n"]
-    usable = np.array([0 < len(p) <= _LONGEST_PIECE for p in pieces])
-    chances = (chances / chances[usable].sum(axis=0) if languages else chances)[usable]
-    chosen = [p for p, use in zip(pieces, usable) if use]
+    # A letter can be both a piece and a byte piece; pieces with equal bytes count as one.
+    chosen = list(dict.fromkeys(p for p in pieces if 0 < len(p) <= _LONGEST_PIECE))
+    places = {p: i for i, p in enumerate(chosen)}
+    chances = np.full((len(chosen), len(languages)), 0.1)
+    for language, i, n in zip(found["lang"], found["piece"], found["n"]):
+        if pieces[i] in places:
+            chances[places[pieces[i]], languages.index(language)] += n
+    chances /= chances.sum(axis=0)
     hashes = np.array([_hash(p) for p in chosen], np.uint64)
     return PieceModel(languages, mix(hashes), chances * _BYTE_SCALE ** np.array([len(p) for p in chosen])[:, None])
 

@@ -110,6 +110,15 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [got[t].lang_pred for t in (None, "", "12 34!")] == ["und"] * 3 and got["é" * 500].lang_pred != "und"
 
 
+def test_single_letters_keep_their_counts(spark):
+    # Made-up rows: digits are common in the language with the most text and missing in the other.
+    rows = [(i, "en", "It rained in 1998, 2003, 2014, 2015 and 2021. " * 50) for i in range(20)] + [(100, "es", "llueve mucho en la sierra")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.learn(docs)
+    asked = spark.createDataFrame([("x1998200320142015202119982003",)], "text string")
+    assert language.predict(asked, model).first().lang_pred == "en"
+
+
 def test_forward_sums_all_segmentations():
     pieces = {b"a": 0.3, b"b": 0.2, b"ab": 0.1, b"ba": 0.05, b"aba": 0.01}
     scaled = np.array([[p * language._BYTE_SCALE ** len(k)] for k, p in pieces.items()])
