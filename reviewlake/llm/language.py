@@ -82,7 +82,15 @@ class PieceModel:
         sizes, total = sizes[order], np.empty((len(words), len(self.languages)))
         forward = np.zeros((longest + 1, len(words), len(self.languages)))
         forward[0] = 1
+        shift = np.zeros(total.shape)  # logarithm of what forward values were divided by
         for begin in range(longest):
+            if begin and begin % _LONGEST_PIECE == 0:  # long words would leave the range of floating-point numbers
+                n = np.searchsorted(-sizes, -begin, "left")  # words that go on
+                window = forward[begin : begin + _LONGEST_PIECE, :n]
+                peak = window.max(axis=0)
+                peak[peak == 0] = 1
+                window /= peak
+                shift[:n] += np.log(peak)
             hashes = np.zeros(len(words), np.uint64)
             for end in range(begin + 1, min(begin + _LONGEST_PIECE, longest) + 1):
                 n = np.searchsorted(-sizes, -end, "right")  # words that reach so far come first
@@ -90,7 +98,7 @@ class PieceModel:
                 piece = self._find(mix(hashes))
                 hit = np.flatnonzero(piece >= 0)
                 forward[end, hit] += forward[begin, hit] * self.chances[piece[hit]]
-        total[order] = np.log(forward[sizes, np.arange(len(words))]) - (sizes * np.log(_BYTE_SCALE))[:, None]
+        total[order] = np.log(forward[sizes, np.arange(len(words))]) + shift - (sizes * np.log(_BYTE_SCALE))[:, None]
         return total
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
@@ -107,8 +115,10 @@ class PieceModel:
             merged = np.concatenate([known, hashes[new]])
             order = np.argsort(merged)
             self._known = merged[order], np.concatenate([scores, mine[new]])[order]
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(mine[place], axis=0)])
-        return sums[words.first[1:]] - sums[words.first[:-1]]
+        total, full = np.zeros((len(texts), len(self.languages))), words.counts > 0
+        if full.any():
+            total[full] = np.add.reduceat(mine[place], words.first[:-1][full], axis=0)
+        return total
 
     def _new_words(self, words: Words, numbers: np.ndarray) -> np.ndarray:
         parts, owner = [], []

@@ -6,6 +6,7 @@ import glob
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,12 @@ def test_forward_sums_all_segmentations():
 
     words = [b"a", b"abab", b"ba", b"abbaabab"]
     assert np.exp(model.word_scores(words))[:, 0] == pytest.approx([total(w) for w in words])
+
+
+def test_long_runs_leave_other_texts_alone():
+    pieces = {b"a": (1e-8, 1e-9), b"b": (1e-9, 1e-8), language._MARK: (0.1, 0.1)}
+    scaled = np.array([np.array(p) * language._BYTE_SCALE ** len(k) for k, p in pieces.items()])
+    model = language.PieceModel(["x", "y"], language.mix(np.array([language._hash(k) for k in pieces], np.uint64)), scaled)
+    texts = ["a b b", "a" * 90 + " " + "b" * 300, "", None, "a", "b b a"]
+    want = [[sum(np.log(pieces[c.encode()][i]) for c in (t or "").replace(" ", "")) + np.log(0.1) * len((t or "").split()) for i in (0, 1)] for t in texts]
+    assert model.text_scores(pa.array(texts)) == pytest.approx(np.array(want))
