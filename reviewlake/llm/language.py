@@ -9,20 +9,18 @@ A text is the product of its words, and Bayes' rule compares the languages.
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.frames import add_columns
 from reviewlake.llm.text import NON_SPACE, Words, bounded, mix
 
-# Labelled documents that piece probabilities are learnt from at most, picked by a hash of their ids.
-LABELLED_ROWS = 10_000
 UNKNOWN = "und"
 _MARK = "▁".encode()  # stands for the space before a word
 _LONGEST_PIECE = 12
@@ -133,26 +131,28 @@ class PieceModel:
         return total
 
 
-def learn(docs: DataFrame, rows: int = LABELLED_ROWS, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", vocabulary: str | None = None) -> PieceModel:
-    """Piece probabilities of each language from at most ``rows`` documents whose language is known.
+def learn(docs: DataFrame, rows: int | None = None, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", vocabulary: str | None = None) -> PieceModel:
+    """Piece probabilities of each language from all documents whose language is known.
 
+    With ``rows``, each language is learnt from so many of its documents at most, picked by a hash of their ids.
     ``vocabulary`` is a SentencePiece model, by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         proto = file.read()
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(lang).alias("lang"), F.col(text).alias("_text"))
-    # Only ids are sorted and broadcast, at most ``rows``; texts are read where they are.
-    picked = known.select("_id").where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    known = known.join(F.broadcast(picked), "_id", "left_semi")
+    if rows is not None:  # only ids are sorted and broadcast; texts are read where they are
+        first = Window.partitionBy("lang").orderBy(F.xxhash64("_id"), "_id")
+        picked = known.select("lang", "_id").where("_id is not null").distinct().withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows)
+        known = known.join(F.broadcast(picked), ["lang", "_id"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, counts = _vocabulary(proto), Counter()
+        v, counts = _vocabulary(proto), defaultdict(Counter)
         for batch in batches:
             for piece in bounded(batch, "_text"):
                 for language, value in zip(piece.column("lang").to_pylist(), piece.column("_text").to_pylist()):
-                    counts.update((language, i) for i in v.encode(value))
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), pa.array([counts[k] for k in keys], pa.int64())], ["lang", "piece", "n"])
+                    counts[language].update(v.encode(value))
+        for language, found in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.int64())], ["lang", "piece", "n"])
 
     found = known.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages, pieces = sorted(found["lang"].unique()), _pieces(proto)

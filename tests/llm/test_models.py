@@ -120,6 +120,13 @@ def test_single_letters_keep_their_counts(spark):
     assert language.predict(asked, model).first().lang_pred == "en"
 
 
+@pytest.mark.parametrize("rows", [None, 5])
+def test_rare_languages_are_learnt(spark, rows):
+    # Made-up rows: one document in 12,000 is in another language; by the hashes of ids it comes last.
+    docs = spark.range(12_000).selectExpr("id as doc_id", "if(id = 10958, 'es', 'en') as lang", "if(id = 10958, 'llueve mucho en la sierra', 'it rains') as text")
+    assert language.learn(docs, rows).languages == ["en", "es"]
+
+
 def test_forward_sums_all_segmentations():
     pieces = {b"a": 0.3, b"b": 0.2, b"ab": 0.1, b"ba": 0.05, b"aba": 0.01}
     scaled = np.array([[p * language._BYTE_SCALE ** len(k)] for k, p in pieces.items()])
