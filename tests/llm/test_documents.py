@@ -209,10 +209,22 @@ def test_shards_are_even_and_keep_copies_together(spark):
         slots[r.shard].append(r.slot)
         places[r.text].add(r.shard)
     assert len(dealt) == 1500 and all(sorted(s) == list(range(250)) for s in slots.values()) and len(slots) == 6
-    assert len(places.pop("a third of all")) <= 5
+    assert len(places.pop("a third of all")) == 2
     assert sum(len(p) > 1 for p in places.values()) <= 2
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    sizes = [101, 101, 90, 60, 55, 40, 35, 30, 3, 3]
+    rows = [(i, f"group {g}") for i, g in enumerate(g for g, n in enumerate(sizes) for _ in range(n))]
+    rows += [(len(rows) + i, f"alone {i}") for i in range(602 - len(rows))]
+    dealt = sharding.deal_linked(spark.createDataFrame(rows, "doc_id long, text string"), 6, "text", ["doc_id"]).collect()
+    assert sorted(Counter(r.shard for r in dealt).values()) == [100] * 4 + [101] * 2
+    places = defaultdict(set)
+    for r in dealt:
+        places[r.text].add(r.shard)
+    assert all(len(p) == 1 for p in places.values())
+
+
 def test_repeated_passages_leave_text_between(spark):
     rows = spark.createDataFrame([(1, "a b c d"), (2, "x\n a  b c d\ty"), (3, "b c d"), (4, "")], "doc_id long, text string")
     left = substring_dedup.remove_repeats(rows, 3, 2).orderBy("doc_id")
