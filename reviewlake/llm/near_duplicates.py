@@ -331,6 +331,13 @@ def near_duplicate_groups(
     (small) input columns to return, by default the id.
     """
     kept = [c for c in ([doc_id] if keep is None else keep) if c.lower() not in ("n_shingles", "component_id")]
+    placed = _placed(docs, width, percent, kept, text, doc_id)
+    least = placed.where("group is not null").groupBy("group").agg(F.min("_id").alias("_least"))
+    return placed.join(least, "group", "left").select("_doc.*", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
+
+
+def _placed(docs: DataFrame, width: int, percent: int, kept: list[str], text: str, doc_id: str) -> DataFrame:
+    """``_doc`` with the ``kept`` columns, ``_id``, ``n_shingles`` and ``group`` of each document; an empty one has no group."""
     texts = docs.select(F.struct(*kept).alias("_doc"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     texts = texts.withColumn("_key", F.xxhash64("_text"))
 
@@ -345,16 +352,14 @@ def near_duplicate_groups(
     columns = "n_shingles long, node long, parities binary, sketch array<long>"
     members = stored(map_texts(texts, columns, size, ["_doc", "_id", "_key"], "_text"), "members")
     names = members.select("node", "_key", F.col("n_shingles").alias("size"), "parities", "sketch")
-    placed = members.drop("parities", "sketch").join(_groups(texts, names, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    least = placed.where("group is not null").groupBy("group").agg(F.min("_id").alias("_least"))
-    return placed.join(least, "group", "left").select("_doc.*", "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
+    return members.drop("parities", "sketch").join(_groups(texts, names, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One document of each near-duplicate group, that with the least id, and all without near duplicates."""
     rows = docs.select(F.col(doc_id), F.col(text), F.struct("*").alias("_all")).withColumn("_row", F.xxhash64(doc_id, text))
-    found = near_duplicate_groups(rows, width, percent, [doc_id, "_row"], text, doc_id)
+    found = _placed(rows, width, percent, ["_row"], text, doc_id).select("group", "_id", "_doc._row")
     # An empty document is a group of its own; a repeated row is one document.
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    first = found.groupBy(group, F.when(group.isNull(), F.col("_row"))).agg(F.min(F.struct(F.col(doc_id).isNull(), doc_id, "_row")).alias("first"))
+    alone = F.when(F.col("group").isNull(), F.col("_row"))
+    first = found.groupBy("group", alone).agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
     return rows.join(first.select("first._row"), "_row").dropDuplicates(["_row"]).select("_all.*")

@@ -73,7 +73,8 @@ def test_repeated_passages(docs, n, k):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_words) for r in got) == want
 
 
-def components(rows, percent=80):
+def linked(rows, percent=80):
+    """The number of shingles and the group of each row."""
     sets = []
     for _, text, _ in rows:
         words = SPACED.findall(lower(text))
@@ -89,11 +90,20 @@ def components(rows, percent=80):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 parent[root(i)] = root(j)
+    return [(len(x), root(i)) for i, x in enumerate(sets)]
+
+
+def least_ids(rows, groups):
     ids = defaultdict(list)
-    for i, row in enumerate(rows):
-        ids[root(i)].append(row[0])
-    least = {k: min((x for x in v if x is not None), default=None) for k, v in ids.items()}
-    return Counter((row[0], len(sets[i]), least[root(i)]) for i, row in enumerate(rows))
+    for row, (_, group) in zip(rows, groups):
+        ids[group].append(row[0])
+    return {k: min((x for x in v if x is not None), default=None) for k, v in ids.items()}
+
+
+def components(rows):
+    groups = linked(rows)
+    least = least_ids(rows, groups)
+    return Counter((row[0], n, least[group]) for row, (n, group) in zip(rows, groups))
 
 
 @pytest.mark.parametrize("few", [near_duplicates.FEW_PAIRS, 0])
@@ -121,8 +131,17 @@ def test_sets_near_the_threshold_are_compared_in_blocks(spark, monkeypatch):
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    groups = {g for _, n, g in components(documents()) if n}
-    assert sorted(r.doc_id for r in kept.where("length(trim(text)) > 1").collect() if r.text.strip()) == sorted(groups)
+    groups = linked(documents())
+    least = least_ids(documents(), groups)
+    want = sorted(least[g] for g in {g for n, g in groups if n})
+    assert sorted(r.doc_id for r in kept.where("length(trim(text)) > 1").collect() if r.text.strip()) == want
+
+
+def test_unrelated_documents_with_one_id_stay(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "a b c d e f", "A b c d e f"]
+    rows = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "doc_id long, text string")
+    kept = sorted(r.text.lower() for r in near_duplicates.drop_near_duplicates(rows).collect())
+    assert kept == sorted({t.lower() for t in texts})
 
 
 def test_empty_tables(spark):
