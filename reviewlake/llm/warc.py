@@ -6,7 +6,8 @@ another page already has are written as ``revisit`` records that refer to it.
 The reader checks each member's checksum, header, length and payload digest.
 Where a check fails it looks for the next gzip member or version line that leads to
 a valid record, goes on from there, and reports the bytes between as a gap.
-It reads a file piece by piece, so only a single record has to fit into memory.
+It reads a file piece by piece, so only a single record has to fit into memory; a
+large gzip member that may hold many is unpacked to a temporary file.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.fs
@@ -27,6 +30,7 @@ from reviewlake.sources.store import fresh_folder
 
 REVISIT_BYTES = 1000
 _BLOCK = 1 << 20
+_IN_MEMORY = 64 << 20  # bytes of an unpacked gzip member; a larger one goes to a temporary file
 _BEGIN = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
 _DATE = "1970-01-01T00:00:00Z"  # the pages carry no time of capture
@@ -129,17 +133,18 @@ class _Archive:
             yield block
             at += len(block)
 
-    def member(self, at: int) -> tuple[bytes, int] | None:
+    def member(self, at: int) -> tuple[_Archive, int] | None:
         """The content and length of the gzip member at ``at``, if it is whole."""
-        unpack, parts, taken = zlib.decompressobj(wbits=31), [], 0
+        unpack, content, taken = zlib.decompressobj(wbits=31), tempfile.SpooledTemporaryFile(_IN_MEMORY), 0
         try:
             for block in self.blocks(at):
-                parts.append(unpack.decompress(block))
+                data = unpack.decompress(block)
+                if not taken and not (b"WARC/1."[: len(data)] == data[:7]):
+                    return None  # another file's member, or bytes that only look like one
+                content.write(data)
                 taken += len(block) - len(unpack.unused_data)
                 if unpack.eof:
-                    return b"".join(parts), taken
-                if len(parts) == 1 and not (b"WARC/1."[: len(parts[0])] == parts[0][:7]):
-                    return None  # another file's member, or bytes that only look like one
+                    return _Archive(pa.PythonFile(content, "r"), content.tell()), taken
         except zlib.error:
             pass
         return None
@@ -150,12 +155,13 @@ class _Archive:
         for block in self.blocks(at):
             data += block
             head, found, _ = data.partition(b"\r\n\r\n")
-            size = re.search(rb"(?im)^content-length: *(\d+)", head)
-            if found and not size or not found and len(data) > _BLOCK:
+            if found:
+                size = re.search(rb"(?im)^content-length: *(\d+)", head)
+                length = len(head) + 8 + int(size[1]) if size else self.size
+                return parse(self.file.read_at(length, at)) if at + length <= self.size else None
+            if len(data) > _BLOCK:
                 return None
-            if found and len(data) >= len(head) + 8 + int(size[1]):
-                break
-        return parse(data)
+        return None
 
     def next_begin(self, at: int) -> int:
         """Where the next member or version line may start, or the end."""
@@ -170,24 +176,29 @@ class _Archive:
     def records(self) -> Iterator[dict]:
         at, gap, why = 0, None, ""
         while at < self.size:
-            start, found, problem = self.file.read_at(min(7, self.size - at), at), None, "no record starts here"
+            start, found, problem = self.file.read_at(min(7, self.size - at), at), [], "no record starts here"
             length = 0
             if start.startswith(b"\x1f\x8b\x08"):
                 problem = "damaged gzip member"
                 if member := self.member(at):
-                    found, length = parse(member[0]), member[1]
+                    content, length = member
                     problem = "damaged record"
-                    if not member[0]:  # an empty member is no damage
+                    if not content.size:  # an empty member is no damage
                         at += length
                         continue
+                    rows = content.records()
+                    first = list(islice(rows, 2))  # a record is among them if there is any
+                    found = chain(first, rows) if any("gap" not in r for r in first) else []
             elif start.startswith(b"WARC/1."):
-                found, problem = self.plain(at), "damaged record"
-                length = found["bytes"] if found else 0
+                problem = "damaged record"
+                if record := self.plain(at):
+                    found, length = [record], record["bytes"]
             if found:
                 if gap is not None:
                     yield {"offset": gap, "bytes": at - gap, "gap": why}
                     gap = None
-                yield found | {"offset": at, "bytes": length}
+                for row in found:
+                    yield row | {"offset": at, "bytes": length}
                 at += length
             else:
                 if gap is None:
@@ -200,7 +211,7 @@ class _Archive:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each record of the archives in ``folder``, and one for each gap between valid records.
 
-    ``file``, ``offset`` and ``bytes`` say where it lies; ``gap`` tells what was
+    ``file``, ``offset`` and ``bytes`` say where it lies, or the gzip member that it is in; ``gap`` tells what was
     wrong there and is null for a record.  A revisit has no ``payload``, but the size
     and digest of the one it refers to.  An empty file has no rows.
     """

@@ -70,6 +70,25 @@ def test_damaged_archive_is_salvaged(spark, tmp_path):
     assert [(r.offset, r.offset + r.bytes) for r in got] == list(zip(ends, ends[1:]))
 
 
+def test_all_records_of_a_gzip_member_are_read(spark, tmp_path, monkeypatch):
+    """Two members made up for this test: one holds whole records with damaged text between, the other one record."""
+    import gzip
+
+    def plain(i):
+        payload = f"payload {i} ".encode() * 500
+        return gzip.decompress(warc.record(str(i), "u", payload, len(payload), hashlib.sha1(payload).hexdigest(), None))
+
+    members = [gzip.compress(plain(1) + plain(2) + plain(3)[9:] + plain(4)), gzip.compress(plain(5))]
+    (tmp_path / "several.warc.gz").write_bytes(b"".join(members))
+    got = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [r.record_id for r in got] == [*(f"<urn:page:{i}>" for i in (1, 2)), None, *(f"<urn:page:{i}>" for i in (4, 5))]
+    assert [(r.offset, r.bytes) for r in got] == [(0, len(members[0]))] * 4 + [(len(members[0]), len(members[1]))]
+    assert [r.gap is None for r in got] == [True, True, False, True, True]
+    monkeypatch.setattr(warc, "_IN_MEMORY", 1000)  # unpacks to a file
+    data = b"".join(members)
+    assert [r.get("record_id") for r in warc._Archive(pa.BufferReader(data), len(data)).records()] == [r.record_id for r in got]
+
+
 def test_neighbours_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 24)).astype(np.float32)
