@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, language, near_duplicates, neighbours, packing, quality, sharding, substring_dedup, warc
+from reviewlake.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    near_vectors,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    vector_codes,
+    warc,
+)
+from reviewlake.llm.frames import stored
 from reviewlake.sources.tables import read_table
 
 
@@ -84,6 +99,25 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", 20)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each embedding among those of its label with a cosine of 0.98 or more, and its number of links."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four bytes for each embedding, what they lose, also by label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, payloads that several share once, and read the archives back."""
     records = warc.read_archives(spark, warc.write_archives(read_table(spark, data_dir, "pages")))
