@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from reviewlake.operators import (
     aggregates,
     cleaning,
+    complaints,
     detail_tables,
+    edit_history,
     feed_quality,
     lookups,
     rankings,
     rejects,
+    related_products,
     requests,
+    taste_model,
 )
 from reviewlake.operators.rating_model import star_rating_from_text as predict
 from reviewlake.operators.requests import positioned_boards
@@ -512,3 +516,27 @@ def approx_distinct_reviewers_by_product(spark: SparkSession, data_dir: str) ->
 def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings predicted from review text for reviews of 2024 on, learned from older reviews."""
     return predict(_serving(spark, data_dir))
+
+
+# -- what reviews tell about products and customers --------------------------------
+def also_reviewed_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each product, the others that most of its reviewers also reviewed."""
+    return related_products.also_reviewed_products(_serving(spark, data_dir), n)
+
+
+def complaint_words_by_product(spark: SparkSession, data_dir: str, n: int = 10, factor: float = 2) -> DataFrame:
+    """For each product, words that its unhappy reviewers use and its happy ones rarely do."""
+    return complaints.complaint_words_by_product(detail_tables.reviews_by_product(_serving(spark, data_dir)), n, factor)
+
+
+def customer_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars each customer gives in newer reviews, predicted from older ones of theirs and of the product."""
+    return taste_model.customer_rating_prediction(_serving(spark, data_dir))
+
+
+def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different payload of each review in the feed and its corrections, with what changed."""
+    feed = read_feed(spark, data_dir).withColumnRenamed("arrived_at", "seen_at")
+    resends = read_table(spark, data_dir, REVIEW_RESENDS).withColumnRenamed("sent_at", "seen_at")
+    columns = ["review_id", *edit_history.FIELDS, "seen_at"]
+    return edit_history.review_edit_history(feed.select(columns).unionByName(resends.select(columns)))
