@@ -54,25 +54,13 @@ def apply_resends(
     )
     if not pending_ids:
         return 0
-    ids = [r["batch_id"] for r in pending_ids]
-    pending = resends.where(F.col("batch_id").isin(ids))
+    pending = resends.join(F.broadcast(store.spark.createDataFrame(pending_ids).select("batch_id")), "batch_id", "left_semi")
     rows = clean_for_serving(pending, keep=("batch_id", "sent_at"))
     if known_customers_only:
         rows = rows.where(F.col("customer_id").isNotNull())
-    current = store.read(spec).select(
-        *spec.columns, F.lit(None).cast("timestamp").alias("sent_at"), F.lit(None).cast("bigint").alias("batch_id")
-    )
-    candidates = current.unionByName(rows.select(*spec.columns, "sent_at", "batch_id"))
-    # Stored rows carry a null batch order and lose to any batch row; among
-    # batch rows the newest batch wins, then the greatest payload.
-    winner = F.max(F.struct("sent_at", "batch_id", *payload)).alias("_w")
-    merged = (
-        candidates.repartitionByRange(*spec.range_columns())
-        .groupBy(*spec.key)
-        .agg(winner)
-        .select(*[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns])
-    )
-    store._write(merged, spec)
+    # Rows of the feed have no batch and lose to any correction; among corrections the
+    # newest batch wins, whichever run it came in, then the greatest payload.
+    store.upsert(rows, spec, payload_order=("sent_at", "batch_id", *payload), loaded_wins=False)
     ledger = store.spark.createDataFrame([(r["batch_id"], r["sent_at"]) for r in pending_ids], _LEDGER_SCHEMA)
     ledger.write.mode("append").parquet(_ledger_path(store, spec))
-    return len(ids)
+    return len(pending_ids)

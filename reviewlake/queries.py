@@ -31,6 +31,7 @@ from reviewlake.operators.rating_model import star_rating_from_text as predict
 from reviewlake.operators.requests import positioned_boards
 from reviewlake.operators.sketches import approx_distinct_reviewers, approx_top_products
 from reviewlake.plans import jobs
+from reviewlake.plans.erasure import erase_customers
 from reviewlake.plans.exports import export_reviews_json
 from reviewlake.plans.incremental import BOARD_COUNTS, quarter_cutoffs, refresh_by_cutoffs
 from reviewlake.plans.quarantine import quarantine
@@ -540,3 +541,13 @@ def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     resends = read_table(spark, data_dir, REVIEW_RESENDS).withColumnRenamed("sent_at", "seen_at")
     columns = ["review_id", *edit_history.FIELDS, "seen_at"]
     return edit_history.review_edit_history(feed.select(columns).unionByName(resends.select(columns)))
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, customers: list[int] | None = None) -> DataFrame:
+    """Load all nine tables, erase the given customers (the busiest by default) and say what changed in each."""
+    raw, store = read_feed(spark, data_dir), _new_store(spark)
+    jobs.full_refresh(raw, store)
+    if customers is None:
+        busiest = _busiest(store.read(specs.REVIEWS_BY_CUSTOMER), "customer_id")
+        customers = [] if busiest is None else [busiest]
+    return erase_customers(raw, store, spark.createDataFrame([(c,) for c in customers], "customer_id long"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from reviewlake.sources.store import TableSpec
@@ -20,6 +21,9 @@ def _schema(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+# The correction batch that a row of a detail table came with; null for rows of the feed.
+_CORRECTION = (StructField("sent_at", TimestampType()), StructField("batch_id", LongType()))
+
 PRODUCT_REVIEWS = TableSpec(
     name="product_reviews",
     schema=_schema(("product_id", StringType()), ("total_reviews", LongType()), ("avg_rating", DoubleType())),
@@ -54,6 +58,7 @@ REVIEWS_BY_PRODUCT = TableSpec(
     key=("product_id", "star_rating", "review_id"),
     cluster_by=("product_id",),
     order=(("star_rating", True), ("review_id", False)),
+    precedence=_CORRECTION,
 )
 REVIEWS_BY_CUSTOMER = TableSpec(
     name="reviews_by_customer",
@@ -65,6 +70,7 @@ REVIEWS_BY_CUSTOMER = TableSpec(
     key=("customer_id", "review_date", "review_id"),
     cluster_by=("customer_id",),
     order=(("review_date", False), ("review_id", False)),
+    precedence=_CORRECTION,
 )
 
 

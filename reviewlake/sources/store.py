@@ -1,23 +1,21 @@
 """The table store: where the nine derived tables live between loads.
 
-A store is a root folder on shared storage plus a file format.  Each table is
-a folder of numbered versions; every write (a snapshot replace or a keyed
-upsert) produces the next version and readers take the newest version whose
-write committed (``_SUCCESS``).  Tables laid out by month are versioned per
-month: a load that touches a few days writes only their months, and a reader
-takes each month from the newest committed version holding it (a whole-table
-version, marked ``_FULL``, hides all older months).  That gives:
-
-* snapshot replace: the new version holds only the new rows;
-* keyed upsert: the new version is the old version with every loaded key
-  replaced or added, so a repeated load changes nothing;
-* atomic loads: a failed write leaves no committed version and the previous
-  one stays current; reading and writing never touch the same folder.
-
-Earlier versions are kept as history; pruning them is left to the operator.
-This is a single-writer design: two concurrent loads of one table race.
+A store is a root folder on shared storage, and each table in it is one folder of
+Parquet files, divided into subfolders: daily tables by the month of the review day,
+all others by a hash of the lookup key.  Every write goes through Spark's own
+partition overwrite, so a load rereads and rewrites only the subfolders its rows fall into:
+
+* snapshot replace: the table holds only the new rows;
+* keyed upsert: every loaded key is replaced or added, so a repeated load changes nothing;
+* group replace: all rows of the named groups give way to new ones, or to none.
+
+New files take the place of a subfolder's old ones once all of them are written, and no
+earlier state is kept, so what is removed from a table is in no file of it any more.
+Loads of one table must not run at the same time, and a DataFrame read before a load should not be
+used after it.
+
 Each table is laid out for its lookups: range-partitioned and sorted on its
-key and clustering order, daily tables also split into month folders.
+key and clustering order within each subfolder.
 """
 
 from __future__ import annotations
@@ -25,13 +23,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-_VERSION_PREFIX = "v"
-_MONTH_PREFIX = "review_month="
-_FULL_MARKER = "_FULL"
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -39,8 +34,11 @@ class TableSpec:
     """Schema, key and clustering order of one stored table.
 
     ``order`` lists ``(column, ascending)`` pairs giving the layout within a
-    lookup key; ``partition_by`` names derived folder columns (for example the
-    month of ``review_date``) added on write and dropped on read.
+    lookup key.  ``month_folders`` divides the table by the month of
+    ``review_date``; otherwise the first lookup column is hashed into ``buckets``.  Their
+    number is fixed with the first load: choose it so that a bucket is a fair amount to
+    rewrite.  ``precedence`` names columns that are stored but not part of the table's
+    rows; they tell which of two rows with one key is newer.
     """
 
     name: str
@@ -49,25 +47,41 @@ class TableSpec:
     cluster_by: tuple[str, ...]
     order: tuple[tuple[str, bool], ...]
     month_folders: bool = False
+    buckets: int = 16
+    precedence: tuple[StructField, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*self.schema.fields, *self.precedence])
+
+    @property
+    def folder_column(self) -> str:
+        return "review_month" if self.month_folders else "bucket"
+
+    def folder(self) -> Column:
+        """The subfolder that a row belongs to, as text."""
+        if self.month_folders:
+            return F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("none"))
+        return F.format_string("b%04d", F.pmod(F.xxhash64(self.cluster_by[0]), F.lit(self.buckets)))
+
     def sort_columns(self) -> list[Column]:
-        """The full layout order: lookup key, then clustering order."""
-        cols = [F.col(c).asc() for c in self.cluster_by]
+        """The full layout order: subfolder, lookup key, then clustering order."""
+        cols = [F.col(c).asc() for c in (self.folder_column, *self.cluster_by)]
         cols += [F.col(c).asc() if asc else F.col(c).desc() for c, asc in self.order]
         return cols
 
     def range_columns(self) -> list[Column]:
-        """The layout order restricted to key columns.
+        """The layout order restricted to the subfolder and key columns.
 
         Range-partitioning on these both lays files out in lookup order and
         clusters every key in one partition, so a keyed merge after it needs
         no second shuffle.
         """
-        cols = [F.col(c).asc() for c in self.cluster_by if c in self.key]
+        cols = [F.col(c).asc() for c in (self.folder_column, *self.cluster_by) if c in (self.folder_column, *self.key)]
         cols += [F.col(c).asc() if asc else F.col(c).desc() for c, asc in self.order if c in self.key]
         named = set(self.cluster_by) | {c for c, _ in self.order}
         cols += [F.col(c).asc() for c in self.key if c not in named]
@@ -163,134 +177,85 @@ class HadoopFiles:
 
 
 class TableStore:
-    """Versioned tables under ``root`` in one file format (Parquet by default)."""
+    """Parquet tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fmt = fmt
-        self.options = dict(options or {})
         self.files = HadoopFiles(spark)
 
-    # -- versions -----------------------------------------------------------
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def committed_versions(self, table: str) -> list[int]:
-        found = []
-        for name in self.files.children(self.table_dir(table)):
-            if name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                if self.files.exists(f"{self.table_dir(table)}/{name}/_SUCCESS"):
-                    found.append(int(name[1:]))
-        return sorted(found)
-
-    def _version_dir(self, table: str, version: int) -> str:
-        return f"{self.table_dir(table)}/{_VERSION_PREFIX}{version:08d}"
-
-    def _next_version(self, table: str) -> int:
-        existing = [
-            int(n[1:]) for n in self.files.children(self.table_dir(table))
-            if n.startswith(_VERSION_PREFIX) and n[1:].isdigit()
-        ]
-        return max(existing, default=0) + 1
-
-    # -- month folders ------------------------------------------------------
-    def month_folders(self, spec: TableSpec) -> dict[str, str]:
-        """Month -> folder holding its current rows, for a table laid out by month.
-
-        A version written for some months only supersedes those months; a
-        whole-table version (marked ``_FULL`` before its data is written)
-        supersedes every month, so older versions are not looked at past it.
-        """
-        chosen: dict[str, str] = {}
-        for version in reversed(self.committed_versions(spec.name)):
-            vdir = self._version_dir(spec.name, version)
-            for name in self.files.children(vdir):
-                if name.startswith(_MONTH_PREFIX) and name[len(_MONTH_PREFIX):] not in chosen:
-                    chosen[name[len(_MONTH_PREFIX):]] = f"{vdir}/{name}"
-            if self.files.exists(f"{vdir}/{_FULL_MARKER}"):
-                break
-        return dict(sorted(chosen.items()))
-
-    def _load(self, spec: TableSpec, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], spec.schema)
-        reader = self.spark.read.format(self.fmt).options(**self.options).schema(spec.schema)
-        return reader.load(paths).select(*spec.columns)
-
-    def read_months(self, spec: TableSpec, months) -> DataFrame:
-        """Current rows of the given ``yyyy-MM`` months of a table laid out by month."""
-        folders = self.month_folders(spec)
-        return self._load(spec, [folders[m] for m in sorted(set(months)) if m in folders])
-
     # -- reads --------------------------------------------------------------
+    def _load(self, spec: TableSpec, folders=None) -> DataFrame:
+        """Stored rows with all stored columns and their subfolder; of some subfolders only if given."""
+        schema = StructType(spec.stored_schema.fields).add(spec.folder_column, "string")
+        if not self.files.exists(self.table_dir(spec.name)):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.table_dir(spec.name))
+        return rows if folders is None else rows.where(F.col(spec.folder_column).isin(list(folders)))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table; an empty frame with its schema if never written."""
-        if spec.month_folders:
-            return self._load(spec, list(self.month_folders(spec).values()))
-        versions = self.committed_versions(spec.name)
-        if not versions:
-            return self.spark.createDataFrame([], spec.schema)
-        return self._load(spec, [self._version_dir(spec.name, versions[-1])])
+        return self._load(spec).select(*spec.columns)
+
+    def read_months(self, spec: TableSpec, months) -> DataFrame:
+        """Current rows of the given ``yyyy-MM`` months of a table laid out by month."""
+        return self._load(spec, months).select(*spec.columns)
 
     def read_span(self, spec: TableSpec, first_day, last_day) -> DataFrame:
         """Rows of a daily table dated ``first_day`` to ``last_day`` (inclusive).
 
-        Only the month folders of the span are listed and read; the day
+        Only the month folders of the span are read; the day
         predicate is pushed into Parquet row-group statistics.
         """
         if not spec.month_folders:
             raise ValueError(f"{spec.name} is not laid out by month")
-        lo, hi = f"{first_day:%Y-%m}", f"{last_day:%Y-%m}"
-        months = [m for m in self.month_folders(spec) if lo <= m <= hi]
+        months = F.col("review_month").between(f"{first_day:%Y-%m}", f"{last_day:%Y-%m}")
         days = F.col("review_date").between(F.lit(first_day), F.lit(last_day))
-        return self.read_months(spec, months).where(days)
+        return self._load(spec).where(months & days).select(*spec.columns)
 
     def row_count(self, spec: TableSpec) -> int:
         return self.read(spec).count()
 
     # -- writes -------------------------------------------------------------
-    def _write(self, df: DataFrame, spec: TableSpec, months_only: bool = False) -> None:
-        """Write ``df`` (already range-partitioned on the key) as the next version.
+    def _write(self, df: DataFrame, spec: TableSpec, overwrite: str = "dynamic") -> None:
+        """Overwrite the subfolders that ``df`` has rows for, or with ``static`` the whole table.
 
-        ``months_only`` writes a version that replaces just the months present
-        in ``df``; otherwise the version replaces the whole table.
+        ``df`` has all stored columns and is range-partitioned in the table's order.
         """
-        out = df.select(*spec.columns)
-        if spec.month_folders:
-            # Never null, so that the writer takes this order as its own and does not sort by month anew.
-            out = out.withColumn("review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("")))
-        months = ["review_month"] if spec.month_folders else []
-        out = out.sortWithinPartitions(*months, *spec.sort_columns())
-        vdir = self._version_dir(spec.name, self._next_version(spec.name))
-        mode = "errorifexists"
-        if spec.month_folders and not months_only:
-            # Marked before any data lands: the version counts only once
-            # Spark commits it, and then it is known to be whole.
-            self.files.write_text(f"{vdir}/{_FULL_MARKER}", "")
-            mode = "append"
-        writer = out.write.format(self.fmt).options(**self.options).mode(mode)
-        if spec.month_folders:
-            writer = writer.partitionBy("review_month")
-        writer.save(vdir)
+        out = df.select(*spec.stored_schema.names, spec.folder_column).sortWithinPartitions(*spec.sort_columns())
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer.partitionBy(spec.folder_column).parquet(self.table_dir(spec.name))
 
     def replace(self, df: DataFrame, spec: TableSpec) -> None:
         """Snapshot sink: the table becomes exactly ``df``; no earlier row survives."""
-        self._write(df.repartitionByRange(*spec.range_columns()), spec)
+        self._write(_placed(df, spec).repartitionByRange(*spec.range_columns()), spec, "static")
 
     def replace_groups(self, rows: DataFrame, spec: TableSpec, touched: DataFrame) -> None:
-        """Replace the stored rows of the ``touched`` groups (days, or board and day) with ``rows``.
+        """Replace the stored rows of the ``touched`` groups (days, products, single keys) with ``rows``.
 
-        ``touched`` holds one row per replaced group, with ``review_date`` and
-        any other group columns.  Only the months holding touched days are
-        read and rewritten; every other month stays as it is.
+        ``touched`` holds one row per replaced group, with the lookup column (in daily tables
+        ``review_date``) and any other group columns, none of them null.  Only the
+        subfolders of touched groups are read and rewritten.
         """
-        months = [r[0] for r in touched.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
-        if not months:
+        # A list of months or buckets, however many groups there are.
+        folders = [r[0] for r in touched.select(spec.folder()).distinct().collect()]
+        if not folders:
             return
-        kept = self.read_months(spec, months).join(F.broadcast(touched), on=touched.columns, how="left_anti")
-        merged = kept.unionByName(rows.select(*spec.columns))
-        self._write(merged.repartitionByRange(*spec.range_columns()), spec, months_only=True)
+        kept = self._load(spec, folders).join(touched, on=touched.columns, how="left_anti")
+        merged = kept.unionByName(_placed(rows, spec)).repartitionByRange(*spec.range_columns()).persist(StorageLevel.DISK_ONLY)
+        try:
+            filled = {r[0] for r in merged.select(spec.folder_column).distinct().collect()}
+            if filled:
+                self._write(merged, spec)
+        finally:
+            merged.unpersist()
+        # Where nothing is left, an empty file takes the place of the old ones.
+        nothing = self.spark.createDataFrame([], spec.stored_schema)
+        for folder in set(folders) - filled:
+            nothing.write.mode("overwrite").parquet(f"{self.table_dir(spec.name)}/{spec.folder_column}={folder}")
 
     def upsert(
         self, df: DataFrame, spec: TableSpec, payload_order=None, loaded_wins: bool = True, loaded_unique: bool = False
@@ -302,20 +267,21 @@ class TableStore:
         ``loaded_wins=False`` stored and loaded rows compete on the payload
         order alone (for example an arrival time placed first), so the result
         does not depend on the order loads come in.  ``loaded_unique`` promises
-        one loaded row per key, so loaded rows need no collapsing first.  A
-        table laid out by month rewrites only the months the load touches.
+        one loaded row per key, so loaded rows need no collapsing first.  Only the subfolders
+        that the load touches are read and rewritten.
         """
-        if not self.committed_versions(spec.name):
-            self._write(merge_by_key(None, df, spec, payload_order, loaded_wins, loaded_unique), spec)
-            return
-        if spec.month_folders:
-            # One row per calendar month: a bounded list.
-            months = [r[0] for r in df.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
-            current = self.read_months(spec, months)
-            merged = merge_by_key(current, df, spec, payload_order, loaded_wins, loaded_unique)
-            self._write(merged, spec, months_only=True)
-            return
-        self._write(merge_by_key(self.read(spec), df, spec, payload_order, loaded_wins, loaded_unique), spec)
+        current = None
+        if self.files.exists(self.table_dir(spec.name)):
+            # A list of months or buckets, however many rows are loaded.
+            current = self._load(spec, [r[0] for r in df.select(spec.folder()).distinct().collect()])
+        self._write(merge_by_key(current, df, spec, payload_order, loaded_wins, loaded_unique), spec)
+
+
+def _placed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with all stored columns, null where they lack one, and their subfolder."""
+    known = set(rows.columns)
+    columns = [F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.stored_schema]
+    return rows.select(*columns, spec.folder().alias(spec.folder_column))
 
 
 def merge_by_key(
@@ -326,7 +292,7 @@ def merge_by_key(
     loaded_wins: bool = True,
     loaded_unique: bool = False,
 ) -> DataFrame:
-    """``current`` with every key of ``loaded`` replaced by its loaded row.
+    """``current`` with every key of ``loaded`` replaced by its loaded row, and each row's subfolder.
 
     Loaded rows are first collapsed to one per key with a partially
     aggregated ``max(struct(payload))``, so repeated copies of one key combine
@@ -339,25 +305,20 @@ def merge_by_key(
     are not collapsed.
     """
     payload = list(payload_order or [c for c in spec.columns if c not in spec.key])
-    collapsed = loaded
+    payload += [c for c in spec.stored_schema.names if c not in spec.key and c not in payload]
+    key = [spec.folder_column, *spec.key]
+
+    def greatest(rows: DataFrame, ranking: list[str]) -> DataFrame:
+        rows = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_w"))
+        return rows.select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
+
+    loaded = _placed(loaded, spec)
     if not loaded_unique:
-        collapsed = (
-            loaded.groupBy(*spec.key)
-            .agg(F.max(F.struct(*payload)).alias("_w"))
-            .select(*spec.key, *[F.col(f"_w.{c}").alias(c) for c in payload])
-        )
-    tagged = collapsed.select(*spec.columns, F.lit(1).alias("_load"))
+        loaded = greatest(loaded, payload)
     if current is None:
-        return tagged.drop("_load").repartitionByRange(*spec.range_columns())
-    tagged = current.select(*spec.columns, F.lit(0).alias("_load")).unionByName(tagged)
-    ranking = ["_load", *payload] if loaded_wins else payload
-    winner = F.max(F.struct(*ranking)).alias("_w")
-    return (
-        tagged.repartitionByRange(*spec.range_columns())
-        .groupBy(*spec.key)
-        .agg(winner)
-        .select(*[F.col(c) if c in spec.key else F.col(f"_w.{c}").alias(c) for c in spec.columns])
-    )
+        return loaded.repartitionByRange(*spec.range_columns())
+    tagged = current.withColumn("_load", F.lit(0)).unionByName(loaded.withColumn("_load", F.lit(1)))
+    return greatest(tagged.repartitionByRange(*spec.range_columns()), ["_load", *payload] if loaded_wins else payload)
 
 
 def json_export(df: DataFrame, path: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from reviewlake import queries
@@ -96,8 +98,9 @@ def test_day_reads_prune_month_folders(spark, sf0001):
     spec = specs.PRODUCT_REVIEW_COUNTS_BY_DATE
     day = dt.date(2024, 1, 17)
     span = store.read_span(spec, day, day)
-    files = span.inputFiles()
-    assert files and all("review_month=2024-01/" in f for f in files)
+    plan = span._jdf.queryExecution().executedPlan().toString()
+    pruned = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "review_month" in pruned and pruned.count("2024-01") == 2
     want = store.read(spec).where(F.col("review_date") == F.lit(day))
     assert spark_rows(span) == spark_rows(want)
 
@@ -110,9 +113,13 @@ def test_month_tables_rewrite_only_touched_months(spark):
     schema = "review_date date, product_id string, review_count long"
     d = dt.date
     store.upsert(spark.createDataFrame([(d(2024, 1, 1), "A", 1), (d(2024, 2, 1), "A", 2)], schema), spec)
+
+    def files(month):
+        return {r[0] for r in store.read_months(spec, [month]).select(F.input_file_name()).collect()}
+
+    january, february = files("2024-01"), files("2024-02")
     store.upsert(spark.createDataFrame([(d(2024, 2, 1), "A", 5), (d(2024, 2, 2), "B", 1)], schema), spec)
-    newest = store._version_dir(spec.name, store.committed_versions(spec.name)[-1])
-    assert [n for n in store.files.children(newest) if n.startswith("review_month=")] == ["review_month=2024-02"]
+    assert january == files("2024-01") and not february & files("2024-02")
     got = sorted((str(r[0]), r[1], r[2]) for r in store.read(spec).collect())
     assert got == [("2024-01-01", "A", 1), ("2024-02-01", "A", 5), ("2024-02-02", "B", 1)]
     touched = spark.createDataFrame([(d(2024, 1, 1),)], "review_date date")
@@ -121,3 +128,28 @@ def test_month_tables_rewrite_only_touched_months(spark):
     assert got == [("2024-01-01", "C", 7), ("2024-02-01", "A", 5), ("2024-02-02", "B", 1)]
     store.replace(spark.createDataFrame([(d(2024, 3, 1), "Z", 9)], schema), spec)
     assert [(str(r[0]), r[1], r[2]) for r in store.read(spec).collect()] == [("2024-03-01", "Z", 9)]
+
+
+def test_a_correction_rewrites_only_its_buckets(spark, sf0001):
+    store, spec = TableStore(spark, fresh_folder(spark, "test-store")), specs.REVIEWS_BY_PRODUCT
+    store.upsert(detail_tables.reviews_by_product(cleaning.clean_for_serving(read_feed(spark, sf0001))), spec)
+    before, rows = set(store.read(spec).inputFiles()), store.row_count(spec)
+    one = store.read(spec).limit(1).withColumn("review_body", F.lit("corrected"))
+    one = spark.createDataFrame(one.collect(), one.schema)
+    store.upsert(one, spec)
+    after = set(store.read(spec).inputFiles())
+    assert len({f.split("bucket=")[1][:5] for f in before ^ after}) == 1 and len(before & after) > len(before) / 2
+    assert store.row_count(spec) == rows and store.read(spec).where("review_body = 'corrected'").count() == 1
+
+
+def test_a_late_older_correction_loses(spark):
+    store, spec = TableStore(spark, fresh_folder(spark, "test-store")), specs.REVIEWS_BY_PRODUCT
+    schema = "batch_id long, sent_at timestamp, review_id string, product_id string, customer_id string, star_rating string, review_date string, verified_purchase string, review_body string"
+
+    def batch(number, body):
+        at = datetime.datetime(2024, 7, number)
+        return spark.createDataFrame([(number, at, "R1", "P1", "1", "5", "2024-01-01", "1", body)], schema)
+
+    for number, body in ((2, "newer"), (1, "older")):
+        assert apply_resends(store, spec, batch(number, body), detail_tables.PRODUCT_TABLE_PAYLOAD) == 1
+    assert [r.review_body for r in store.read(spec).collect()] == ["newer"]

@@ -54,13 +54,14 @@ def test_stored_table_is_laid_out_for_lookups(spark, sf0001):
     for r in rows:
         by_file.setdefault(r["f"], []).append((r["product_id"].encode(), r["star_rating"], r["review_id"].encode()))
     ranges = []
-    for keys in by_file.values():
+    for file, keys in by_file.items():
+        bucket = file.split("bucket=")[1][:5]
         order = [(p, s, bytes(255 - b for b in rid)) for p, s, rid in keys]
         assert order == sorted(order), "rows in a file follow product, rating ascending, review id descending"
-        ranges.append((keys[0][0], keys[-1][0]))
+        ranges.append((bucket, keys[0][0], keys[-1][0]))
     ranges.sort()
-    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
-        assert hi1 <= lo2, "files hold disjoint product ranges"
+    for (a, _, hi), (b, lo, _) in zip(ranges, ranges[1:]):
+        assert a < b or hi <= lo, "the files of a bucket hold disjoint product ranges"
 
 
 def test_month_folders_keep_the_layout_order(spark, sf0001):
