@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,8 @@ from reviewlake.operators.positions import with_global_index
 # How the vocabulary's byte-pair encoding splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# Runs of white space too long for the splitter to look ahead in.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 # Lengths in one sequence with how often each occurs there, and the number of such sequences.
 Pattern = tuple[tuple[tuple[int, int], ...], int]
@@ -38,6 +41,20 @@ def _encoder(ranks: bytes):
     return _encoders[key]
 
 
+def _encoded(encoder, text: str) -> list[np.ndarray]:
+    """The token ids of a text, in parts.
+
+    All of a run of white space is one piece for the encoder, but for its last character if more text follows.
+    """
+    ids, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(encoder.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        ids.append(np.array(encoder._encode_single_piece(text[run.start() : end])))
+        done = end
+    return [*ids, encoder.encode_to_numpy(text[done:], allowed_special="all")]
+
+
 def cut_documents(
     docs: DataFrame,
     capacity: int = 1024,
@@ -65,7 +82,7 @@ def cut_documents(
         encoder, end = _encoder(ranks.value), np.array([end_id], "<u4")
         owner, piece, start, length, ids = [], [], [], [], []
         for i, value in enumerate(batch.column(text).to_pylist()):
-            tokens = np.append(encoder.encode_to_numpy(value or "", allowed_special="all"), end).astype("<u4")
+            tokens = np.concatenate([*_encoded(encoder, value or ""), end]).astype("<u4")
             edges = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
             for k, (a, b) in enumerate(zip(edges, edges[1:])):
                 owner.append(i)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,3 +250,13 @@ def test_repeated_passages_leave_text_between(spark):
     rows = spark.createDataFrame([(1, "a b c d"), (2, "x\n a  b c d\ty"), (3, "b c d"), (4, "")], "doc_id long, text string")
     left = substring_dedup.remove_repeats(rows, 3, 2).orderBy("doc_id")
     assert [tuple(r) for r in left.select("doc_id", F.col("text")).collect()] == [(1, "a b c d"), (2, "x\n y"), (4, "")]
+
+
+@pytest.mark.parametrize("text", ["\n" * 2_000_000, "a" + " " * 2_000_000 + "b", "x" + "\u3000\x85" * 700 + "\x1c y", " " * 1500 + "\n"])
+def test_long_white_space_is_encoded(spark, text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    pieces = packing.cut_documents(spark.createDataFrame([(text,)], "text string"), keep=[]).orderBy("piece").collect()
+    assert np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces]).tolist() == [*want, 2]
