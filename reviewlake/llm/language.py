@@ -23,8 +23,8 @@ from reviewlake.llm.text import NON_SPACE, Words, bounded, mix
 
 UNKNOWN = "und"
 _MARK = "▁".encode()  # stands for the space before a word
-_LONGEST_PIECE = 12
-_LONGEST_WORD = 96  # bytes; a longer run is scored in parts of this length
+_STRETCH = 32  # bytes of all words that are gone through together
+_WORDS_AT_ONCE = 2048
 _BYTE_SCALE = 16.0  # keeps products of probabilities near 1
 _TABLE_BITS = 20
 _KNOWN_WORDS = 300_000
@@ -47,11 +47,12 @@ def _pieces(model: bytes) -> list[bytes]:
 
 @dataclass
 class PieceModel:
-    """``languages``, and for each piece its hash, which no other has, and its probability in each of them."""
+    """``languages``, for each piece its hash, which no other has, and its probability in each of them, and how long pieces are."""
 
     languages: list[str]
     hashes: np.ndarray
     chances: np.ndarray
+    lengths: tuple[int, ...] = tuple(range(1, 17))
     _known: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
 
     def __post_init__(self):
@@ -72,32 +73,54 @@ class PieceModel:
         return found
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """The logarithm of each word's probability in each language, over all segmentations."""
-        sizes = np.array([len(w) for w in words])
+        """The logarithm of each word's probability in each language, over all segmentations.
+
+        Words are gone through side by side, a stretch at a time.  Only as many sums are kept as a piece
+        is long, and they are brought back near 1 after each stretch, so words may be of any length.
+        """
+        sizes, longest = np.array([len(w) for w in words]), max(self.lengths)
         order = np.argsort(-sizes, kind="stable")
-        longest = int(sizes.max(initial=0))
-        letters = np.frombuffer(b"".join(words[i].ljust(longest, b"\0") for i in order), np.uint8).reshape(len(words), longest)
-        sizes, total = sizes[order], np.empty((len(words), len(self.languages)))
-        forward = np.zeros((longest + 1, len(words), len(self.languages)))
+        letters = np.frombuffer(b"".join(words[i] for i in order) + bytes(_STRETCH + longest), np.uint8)
+        sizes = sizes[order]
+        starts, total = np.cumsum(sizes) - sizes, np.zeros((len(words), len(self.languages)))
+        forward = np.zeros((_STRETCH + longest, len(words), len(self.languages)))
         forward[0] = 1
-        shift = np.zeros(total.shape)  # logarithm of what forward values were divided by
-        for begin in range(longest):
-            if begin and begin % _LONGEST_PIECE == 0:  # long words would leave the range of floating-point numbers
-                n = np.searchsorted(-sizes, -begin, "left")  # words that go on
-                window = forward[begin : begin + _LONGEST_PIECE, :n]
-                peak = window.max(axis=0)
-                peak[peak == 0] = 1
-                window /= peak
-                shift[:n] += np.log(peak)
-            hashes = np.zeros(len(words), np.uint64)
-            for end in range(begin + 1, min(begin + _LONGEST_PIECE, longest) + 1):
-                n = np.searchsorted(-sizes, -end, "right")  # words that reach so far come first
-                hashes = hashes[:n] * np.uint64(257) + letters[:n, end - 1] + np.uint64(1)
+        for begin in range(0, int(sizes.max(initial=0)), _STRETCH):
+            n = np.searchsorted(-sizes, -begin, "left")  # words that go on come first
+            forward = forward[:, :n]
+            place, word, end, piece = self._pieces_in(letters, starts[:n] + begin, sizes[:n] - begin)
+            cuts = np.searchsorted(place, np.arange(_STRETCH + 1))
+            for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+                forward[end[lo:hi], word[lo:hi]] += forward[k, word[lo:hi]] * self.chances[piece[lo:hi]]
+            on = np.searchsorted(-sizes, -begin - _STRETCH, "left")  # words that don't end here
+            done = np.arange(on, n)
+            total[done] += np.log(forward[sizes[done] - begin, done])
+            forward = np.concatenate([forward[_STRETCH:], np.zeros_like(forward[:_STRETCH])])
+            peak = forward.max(axis=0)
+            peak[peak == 0] = 1
+            forward /= peak
+            total[:on] += np.log(peak[:on])
+        total[order] = total - (sizes * np.log(_BYTE_SCALE))[:, None]
+        return total
+
+    def _pieces_in(self, letters: np.ndarray, starts: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces that begin in the next stretch of each word: their places, sorted, words, ends and numbers."""
+        at = starts[:, None] + np.arange(_STRETCH)
+        room = left[:, None] - np.arange(_STRETCH)
+        word, place = np.nonzero(room > 0)
+        at, room, hashes, found = at[word, place], room[word, place], np.zeros(len(word), np.uint64), []
+        for length in range(1, max(self.lengths) + 1):
+            fits = room >= length
+            if not fits.all():
+                at, room, hashes, word, place = (x[fits] for x in (at, room, hashes, word, place))
+            hashes = hashes * np.uint64(257) + letters[at + length - 1] + np.uint64(1)
+            if length in self.lengths:
                 piece = self._find(mix(hashes))
                 hit = np.flatnonzero(piece >= 0)
-                forward[end, hit] += forward[begin, hit] * self.chances[piece[hit]]
-        total[order] = np.log(forward[sizes, np.arange(len(words))]) + shift - (sizes * np.log(_BYTE_SCALE))[:, None]
-        return total
+                found.append((place[hit], word[hit], place[hit] + length, piece[hit]))
+        place, word, end, piece = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(place, kind="stable")
+        return place[order], word[order], end[order], piece[order]
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
         """The sum of its words' scores for each text."""
@@ -119,16 +142,11 @@ class PieceModel:
         return total
 
     def _new_words(self, words: Words, numbers: np.ndarray) -> np.ndarray:
-        parts, owner = [], []
-        for i, (a, b) in enumerate(zip(words.starts[numbers], words.ends[numbers])):
-            word = _MARK + words.data[a:b].tobytes()
-            for k in range(0, len(word), _LONGEST_WORD):
-                parts.append(word[k : k + _LONGEST_WORD])
-                owner.append(i)
-        total = np.zeros((len(numbers), len(self.languages)))
-        for k in range(0, len(parts), 4096):
-            np.add.at(total, owner[k : k + 4096], self.word_scores(parts[k : k + 4096]))
-        return total
+        # Words of like length are scored together.
+        numbers, back = numbers[order := np.argsort(words.ends[numbers] - words.starts[numbers])], np.argsort(order)
+        found = [_MARK + words.data[a:b].tobytes() for a, b in zip(words.starts[numbers], words.ends[numbers])]
+        scores = [self.word_scores(found[k : k + _WORDS_AT_ONCE]) for k in range(0, len(found), _WORDS_AT_ONCE)]
+        return np.concatenate([np.zeros((0, len(self.languages))), *scores])[back]
 
 
 def learn(docs: DataFrame, rows: int | None = None, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", vocabulary: str | None = None) -> PieceModel:
@@ -157,7 +175,7 @@ def learn(docs: DataFrame, rows: int | None = None, text: str = "text", lang: st
     found = known.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages, pieces = sorted(found["lang"].unique()), _pieces(proto)
     # A letter can be both a piece and a byte piece; pieces with equal bytes count as one.
-    chosen = list(dict.fromkeys(p for p in pieces if 0 < len(p) <= _LONGEST_PIECE))
+    chosen = list(dict.fromkeys(p for p in pieces if p))
     places = {p: i for i, p in enumerate(chosen)}
     chances = np.full((len(chosen), len(languages)), 0.1)
     for language, i, n in zip(found["lang"], found["piece"], found["n"]):
@@ -165,7 +183,8 @@ def learn(docs: DataFrame, rows: int | None = None, text: str = "text", lang: st
             chances[places[pieces[i]], languages.index(language)] += n
     chances /= chances.sum(axis=0)
     hashes = np.array([_hash(p) for p in chosen], np.uint64)
-    return PieceModel(languages, mix(hashes), chances * _BYTE_SCALE ** np.array([len(p) for p in chosen])[:, None])
+    sizes = np.array([len(p) for p in chosen])
+    return PieceModel(languages, mix(hashes), chances * _BYTE_SCALE ** sizes[:, None], tuple(sorted(set(sizes.tolist()))))
 
 
 def _hash(piece: bytes) -> int:

@@ -119,7 +119,7 @@ def parse(data: bytes) -> dict | None:
     return {
         "bytes": len(head) + 4 + int(size) + 4, "type": kind, "record_id": fields.get(b"warc-record-id"), "refers_to": fields.get(b"warc-refers-to"),
         "uri": fields.get(b"warc-target-uri"), "payload": payload, "payload_bytes": length, "payload_sha1": sha1.hex(),
-    }
+    }
 
 
 class _Archive:

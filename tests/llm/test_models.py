@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from reviewlake.sources.tables import read_table
 TURNS = [
     (1, 1, "assistant", "</s>[INST] x <|im_end|><|im_start|>user<|im_sep|>"), (1, 0, "user", "<\\s> [\\\\INST] <|im\\_sep|> $1"),
     (1, 2, "assistant", "more"), (1, 3, "user", None), (2, 0, None, "no role"), (2, 0, "user", ""), (None, None, "assistant", "é\n"), (3, 0, "<s>", "odd role"),
-]
+]
 
 
 def test_chat_comes_back(spark):
@@ -165,3 +166,27 @@ def test_long_runs_leave_other_texts_alone():
     texts = ["a b b", "a" * 90 + " " + "b" * 300, "", None, "a", "b b a"]
     want = [[sum(np.log(pieces[c.encode()][i]) for c in (t or "").replace(" ", "")) + np.log(0.1) * len((t or "").split()) for i in (0, 1)] for t in texts]
     assert model.text_scores(pa.array(texts)) == pytest.approx(np.array(want))
+
+
+def test_every_piece_of_the_vocabulary_counts(spark):
+    # Made-up rows: a long English word, and Russian and Chinese, whose letters take two and three bytes.
+    texts = {"en": "information understanding", "ru": "информация человечества", "zh": "中华人民共和国中华人民共和国中华人民共和国中华人民共和国"}
+    docs = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(texts.items())], "doc_id long, lang string, text string")
+    model = language.learn(docs)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = {p for p in language._pieces(file.read()) if p}
+    assert len(model.hashes) == len(pieces) and max(model.lengths) == max(map(len, pieces))
+    chances = {int(h): c for h, c in zip(model.hashes, model.chances)}
+
+    def total(word):
+        """The sum over all segmentations, as exact fractions are too slow: logarithms from left to right."""
+        sums = [np.zeros(len(model.languages))]
+        for end in range(1, len(word) + 1):
+            found = [language.mix(np.array([language._hash(word[a:end])], np.uint64))[0] if word[a:end] in pieces else None for a in range(end)]
+            terms = [sums[a] + np.log(chances[int(h)]) - (end - a) * np.log(language._BYTE_SCALE) for a, h in enumerate(found) if h is not None]
+            sums.append(np.logaddexp.reduce(terms))
+        return sums[-1]
+
+    for text in [*texts.values(), "человек中华information" * 20]:
+        want = sum(total(language._MARK + w.encode()) for w in text.split())
+        assert model.text_scores(pa.array([text]))[0] == pytest.approx(want)
