@@ -11,8 +11,8 @@ common shingles costs less than verifying all who share one.
 
 *No pairs within groups.*  Only connections matter, so where many documents share
 a shingle, each is first verified against one pivot that it has most in common
-with; a group of thousands of copies takes as many comparisons, not their
-square.  Then all pairs that still lie in different groups are looked at, and
+with, and then against the closest of a block of them; a group of thousands of copies
+takes as many comparisons, not their square.  Then all pairs that still lie in different groups are looked at, and
 verified if the number and places of their common prefix shingles allow enough
 similarity, so that no link between groups is lost.
 
@@ -211,11 +211,14 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(roots, "group", "left").select("node", F.coalesce("root", "group").alias("group")), "groups")
 
 
-def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: int) -> DataFrame:
+def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: int, draw: int | None = None) -> DataFrame:
     """All pairs of nodes a and b in different groups that neither their prefixes nor their sketches rule out.
 
     The sets at a shingle are dealt into blocks, and blocks are paired; only possible pairs leave a pair
     of blocks.  A group that fills blocks of its own is never compared with itself.
+
+    With ``draw``, blocks are only compared with the first one of each large group and of all others, which
+    every draw fills anew, and each node comes with the partner closest to it: one pair for a node at most.
     """
     sketches = names.groupBy("node").agg(F.first("sketch").alias("sketch"))
     placed = rows.join(groups, "node")
@@ -226,13 +229,14 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
     members = placed.join(met, ["shingle", "group"]).where("size <= most and least <= reach").join(sketches, "node")
     own = F.when(F.col("n") >= BLOCK, F.col("group"))
     parts = F.ceil(F.when(own.isNull(), F.col("pool")).otherwise(F.col("n")) / BLOCK)
-    number = F.pmod(F.xxhash64(F.when(own.isNull(), F.col("group")).otherwise(F.col("node"))), parts)
+    number = F.pmod(F.xxhash64(F.when(own.isNull(), F.col("group")).otherwise(F.col("node")), F.lit(draw or 0)), parts)
     blocks = members.groupBy("shingle", own.alias("own"), number.alias("number")).agg(
         F.collect_list(F.struct("node", "group", "size", "demand", "place", "reach", "sketch")).alias("sets")
     )
     blocks = stored(blocks.select("shingle", "own", F.struct(F.coalesce("own", F.lit(0)), F.col("own").isNull(), "number").alias("block"), "sets"), "blocks")
     both = blocks.toDF("shingle", "own_x", "block_x", "x").join(blocks.toDF("shingle", "own_y", "block_y", "y"), "shingle")
-    both = both.where("block_x <= block_y and not coalesce(own_x = own_y, false)").select((F.col("block_x") == F.col("block_y")).alias("same"), "x", "y")
+    order = "block_x <= block_y" if draw is None else "block_y.number = 0"
+    both = both.where(f"{order} and not coalesce(own_x = own_y, false)").select((F.col("block_x") == F.col("block_y")).alias("same"), "x", "y")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +250,9 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
                 row = np.repeat(np.arange(lo, hi), pairs)
                 at = np.arange(len(row)) - np.repeat(np.cumsum(pairs) - pairs, pairs)
                 i, j = first_x[row] + at // count_y[row], first_y[row] + at % count_y[row]
-                fit = (x["group"][i] != y["group"][j]) & (~same[row] | (x["node"][i] < y["node"][j]))
+                fit = x["group"][i] != y["group"][j]
+                if draw is None:
+                    fit &= ~same[row] | (x["node"][i] < y["node"][j])
                 fit &= (x["size"][i] <= y["reach"][j]) & (y["size"][j] <= x["reach"][i])
                 i, j = i[fit], j[fit]
                 # Those in one set only, at least: by the places of this shingle, and by the parities.
@@ -254,7 +260,13 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
                 apart = np.abs(ahead) + np.abs(x["size"][i] - y["size"][j] - ahead)
                 odd = np.bitwise_count(x["sketch"][i] ^ y["sketch"][j]).sum(axis=1, dtype=np.int64)
                 fit = (100 + percent) * np.maximum(apart, odd) <= (100 - percent) * total
-                i, j = i[fit], j[fit]
+                i, j, odd = i[fit], j[fit], odd[fit]
+                if draw is not None:
+                    closest = np.lexsort((odd, i))
+                    closest = closest[np.unique(i[closest], return_index=True)[1]]
+                    columns = [x["node"][i[closest]], y["node"][j[closest]], odd[closest]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "odd"])
+                    continue
                 swap = x["node"][i] > y["node"][j]
                 names = ("node", "size", "place")
                 a = [np.where(swap, y[c][j], x[c][i]) for c in names]
@@ -262,6 +274,8 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
                 columns = [*a, *b, np.minimum(x["demand"][i], y["demand"][j])]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "size_a", "i", "b", "size_b", "j", "demand"])
 
+    if draw is not None:
+        return both.mapInArrow(run, "a long, b long, odd long").groupBy("a").agg(F.min_by("b", F.struct("odd", "b")).alias("b"))
     pairs = both.mapInArrow(run, "a long, size_a int, i int, b long, size_b int, j int, demand int")
     pairs = pairs.groupBy("a", "b", "size_a", "size_b", "demand").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
     # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
@@ -310,6 +324,13 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
         if not many:
             break
 
+    # Close copies may still lie apart, where a single pivot was not close enough to them.
+    for k in range(PIVOT_ROUNDS):
+        links, many = _similar(_candidates(rows, groups, names, percent, k), texts, names, width, percent)
+        groups = _merged(groups, links)
+        if not many:
+            break
+
     # All that is left: pairs in different groups.
     return _merged(groups, _similar(_candidates(rows, groups, names, percent), texts, names, width, percent)[0])
 
