@@ -17,8 +17,8 @@ def connected(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
-    pairs, before, k = stored(pairs, "edges"), None, 0
-    while True:
+    pairs, k = stored(pairs, "edges"), 0
+    while not _stars(pairs):
         # Large star: greater neighbours of a node go to its least neighbour (or to itself).
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -27,7 +27,10 @@ def connected(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u > v").distinct()
         pairs, k = stored(small, f"stars-{k}"), k + 1
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return pairs.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def _stars(pairs: DataFrame) -> bool:
+    """Whether every ``u`` hangs on one ``v`` only, and no ``v`` on another."""
+    ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(pairs.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups = 1 and least = 0").count() == 0

@@ -37,8 +37,8 @@ from reviewlake.llm.text import NON_SPACE, Words, bounded, mix
 _BUCKET_BITS = 18
 # A document demands up to so many common prefix shingles.
 MOST_DEMANDED = 8
-# Node names are broadcast up to this count (8 bytes each), and joined by a shuffle beyond it.
-BROADCAST_NODES = 2_000_000
+# Tables of up to four whole numbers a row are broadcast up to this count (64 MB), and joined by a shuffle beyond it.
+BROADCAST_ROWS = 2_000_000
 # Pivots are worth their comparisons while common prefix shingles make more pairs for each node than this.
 FEW_PAIRS = 10
 PIVOT_ROUNDS = 8
@@ -48,6 +48,10 @@ OFTEN = 10
 BLOCK = 32
 # Pairs looked at together in memory.
 PAIRS_AT_ONCE = 1 << 20
+# Texts to compare are not spread thinner than this many pairs a task, unless cores would idle.
+PAIRS_A_TASK = 500
+# What comparing two nodes takes, and how it is called there.
+_TRAITS = {"node": "node", "_key": "key", "size": "size", "parities": "parities"}
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +81,14 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _parities(shingles: np.ndarray) -> bytes:
+def _parities(shingles: np.ndarray) -> np.ndarray:
     """For two to four buckets a shingle, a bit each that tells whether an odd number of a set's shingles falls in.
 
     Two sets differ in at least as many shingles as in parities.
     """
     count = 64 << max(0, (2 * len(shingles) - 1).bit_length() - 6)
     buckets = (mix(shingles) & np.uint64(count - 1)).astype(np.int64)
-    return np.packbits(np.bincount(buckets, minlength=count).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return np.packbits(np.bincount(buckets, minlength=count).astype(np.uint8) & 1, bitorder="little").view(np.int64)
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -93,16 +97,17 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
-def _odd_ones(a: bytes, b: bytes) -> int:
-    """In how many buckets two sets' parities differ."""
-    x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
-    bits, least = 8 * max(len(a), len(b)), 8 * min(len(a), len(b))
-    if len(a) < len(b):
-        x, y = y, x
-    while bits > least:  # the two halves of more buckets make up fewer
-        bits //= 2
-        x = (x >> bits) ^ (x & ((1 << bits) - 1))
-    return (x ^ y).bit_count()
+def _odd_ones(a: str, b: str) -> str:
+    """SQL for the number of buckets in which two sets' parities differ; 0 where one has over twice as many as the other."""
+
+    def halved(x: str) -> str:  # the two halves of more buckets make up fewer
+        return f"zip_with(slice({x}, 1, size({x}) div 2), slice({x}, size({x}) div 2 + 1, size({x}) div 2), (p, q) -> p ^ q)"
+
+    def odd(x: str, y: str) -> str:
+        return f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (n, more) -> n + more)"
+
+    longer = f"when size({a}) = 2 * size({b}) then {odd(halved(a), b)} when size({b}) = 2 * size({a}) then {odd(a, halved(b))}"
+    return f"case when size({a}) = size({b}) then {odd(a, b)} {longer} else 0 end"
 
 
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -162,32 +167,24 @@ def _prefixes(texts: DataFrame, width: int, percent: int, frequency: np.ndarray)
     return map_texts(texts.select("_text"), "node long, size int, demand int, shingle long, place int, often boolean", run, [], "_text")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame, width: int, percent: int) -> tuple[DataFrame, bool]:
-    """The ``pairs`` of nodes a and b whose similarity reaches the threshold, and whether they are a tenth at least.
+def _linked(groups: DataFrame, pairs: DataFrame, texts: DataFrame, traits: DataFrame, width: int, percent: int) -> tuple[DataFrame, bool]:
+    """``groups`` (node, group) joined by those ``pairs`` whose similarity reaches the threshold, and whether they are a fifth at least.
 
-    ``names`` has the node of each ``_key`` in ``texts``, with its ``size`` and ``parities``.  These
+    ``pairs`` holds nodes a and b and their groups x and y.  ``traits`` has the ``size``, the
+    ``parities`` and a ``_key`` in ``texts`` of each node.  Sizes and parities
     rule out most pairs that are not similar; only texts that the others need are moved.
     """
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = batch.column("both").to_pylist()
-            sides = zip(batch.column("parities_a").to_pylist(), batch.column("parities_b").to_pylist())
-            fit = [(100 + percent) * _odd_ones(a, b) <= (100 - percent) * n for (a, b), n in zip(sides, both)]
-            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
-
     pairs = stored(pairs, "pairs")
     asked = pairs.count()
-    traits = names.groupBy("node").agg(F.first(F.struct("size", "parities")).alias("t"))
-    sides = pairs.join(traits.select(F.col("node").alias("a"), F.col("t").alias("s")), "a").join(traits.withColumnRenamed("node", "b"), "b")
-    sides = sides.select("a", "b", F.expr("s.size + t.size").alias("both"), F.col("s.parities").alias("parities_a"), F.col("t.parities").alias("parities_b"))
-    pairs = stored(sides.mapInArrow(possible, "a long, b long"), "possible-pairs")
+    a, b = (traits.select(*[F.col(c).alias(f"{name}_{end}") for c, name in _TRAITS.items()]) for end in "ab")
+    sides = a.join(_few(pairs, asked), F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+    sides = sides.where(f"{100 + percent} * {_odd_ones('parities_a', 'parities_b')} <= {100 - percent} * (size_a + size_b)")
+    pairs = stored(sides.select("key_a", "key_b", "x", "y"), "possible-pairs")
     count = pairs.count()
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = names.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("_key").alias("_key"))
-    if count <= BROADCAST_NODES // 2:
-        keys = F.broadcast(keys)
-    texts = stored(texts.select("_key", "_text").join(keys, "_key").groupBy("node").agg(F.first("_text").alias("text")), "candidates")
+    keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("_key"))
+    keys = _few(keys, 2 * count) if 2 * count <= BROADCAST_ROWS else keys.distinct()
+    texts = stored(texts.select("_key", "_text").join(keys, "_key", "left_semi").groupBy("_key").agg(F.first("_text").alias("text")), "candidates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,24 +192,25 @@ def _similar(pairs: DataFrame, texts: DataFrame, names: DataFrame, width: int, p
                 sides = zip(*[_sets(piece.column(c), width) for c in ("text_a", "text_b")])
                 counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sides]
                 alike = [100 * common >= percent * (both - common) for common, both in counts]
-                yield piece.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+                yield piece.select(["x", "y"]).filter(pa.array(alike, pa.bool_()))
 
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    links = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
-    return links, 10 * links.count() >= asked > 0
+    both = texts.toDF("key_a", "text_a").join(_few(pairs, count), "key_a").join(texts.toDF("key_b", "text_b"), "key_b")
+    both = both.select("x", "y", "text_a", "text_b").coalesce(max(both.sparkSession.sparkContext.defaultParallelism, count // PAIRS_A_TASK))
+    links = stored(both.mapInArrow(run, "x long, y long"), "links")
+    if not (linked := links.count()):
+        return groups, False
+    roots = _few(connected(links).select(F.col("node").alias("group"), "root"), 2 * linked)
+    groups = groups.join(roots, "group", "left").select("node", F.coalesce("root", "group").alias("group"))
+    return stored(groups, "groups"), 5 * linked >= asked
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (node, group) after ``links`` between nodes have joined some."""
-    ends = links.join(groups.select(F.col("node").alias("a"), F.col("group").alias("x")), "a")
-    ends = ends.join(groups.select(F.col("node").alias("b"), F.col("group").alias("y")), "b")
-    roots = connected(ends.select("x", "y")).select(F.col("node").alias("group"), "root")
-    return stored(groups.join(roots, "group", "left").select("node", F.coalesce("root", "group").alias("group")), "groups")
+def _few(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` of a few whole numbers, to be broadcast if there are at most ``count`` and that is not many."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
-def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: int, draw: int | None = None) -> DataFrame:
-    """All pairs of nodes a and b in different groups that neither their prefixes nor their sketches rule out.
+def _candidates(rows: DataFrame, groups: DataFrame, traits: DataFrame, percent: int, draw: int | None = None) -> DataFrame:
+    """All pairs of nodes a and b in different groups x and y that neither their prefixes nor their sketches rule out.
 
     The sets at a shingle are dealt into blocks, and blocks are paired; only possible pairs leave a pair
     of blocks.  A group that fills blocks of its own is never compared with itself.
@@ -220,13 +218,12 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
     With ``draw``, blocks are only compared with the first one of each large group and of all others, which
     every draw fills anew, and each node comes with the partner closest to it: one pair for a node at most.
     """
-    sketches = names.groupBy("node").agg(F.first("sketch").alias("sketch"))
     placed = rows.join(groups, "node")
     met = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
     pool = F.sum(F.when(F.col("n") < BLOCK, F.col("n")))
     shared = met.groupBy("shingle").agg(F.count("*").alias("groups"), pool.alias("pool"), F.min("size").alias("least"), F.max("reach").alias("most"))
     met = met.select("shingle", "group", "n").join(shared.where("groups > 1"), "shingle")
-    members = placed.join(met, ["shingle", "group"]).where("size <= most and least <= reach").join(sketches, "node")
+    members = placed.join(met, ["shingle", "group"]).where("size <= most and least <= reach").join(traits.select("node", "sketch"), "node")
     own = F.when(F.col("n") >= BLOCK, F.col("group"))
     parts = F.ceil(F.when(own.isNull(), F.col("pool")).otherwise(F.col("n")) / BLOCK)
     number = F.pmod(F.xxhash64(F.when(own.isNull(), F.col("group")).otherwise(F.col("node")), F.lit(draw or 0)), parts)
@@ -264,23 +261,25 @@ def _candidates(rows: DataFrame, groups: DataFrame, names: DataFrame, percent: i
                 if draw is not None:
                     closest = np.lexsort((odd, i))
                     closest = closest[np.unique(i[closest], return_index=True)[1]]
-                    columns = [x["node"][i[closest]], y["node"][j[closest]], odd[closest]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "odd"])
+                    i, j = i[closest], j[closest]
+                    columns = [x["node"][i], x["group"][i], y["node"][j], y["group"][j], odd[closest]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "x", "b", "y", "odd"])
                     continue
                 swap = x["node"][i] > y["node"][j]
-                names = ("node", "size", "place")
+                names = ("node", "group", "size", "place")
                 a = [np.where(swap, y[c][j], x[c][i]) for c in names]
                 b = [np.where(swap, x[c][i], y[c][j]) for c in names]
                 columns = [*a, *b, np.minimum(x["demand"][i], y["demand"][j])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "size_a", "i", "b", "size_b", "j", "demand"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "x", "size_a", "i", "b", "y", "size_b", "j", "demand"])
 
     if draw is not None:
-        return both.mapInArrow(run, "a long, b long, odd long").groupBy("a").agg(F.min_by("b", F.struct("odd", "b")).alias("b"))
-    pairs = both.mapInArrow(run, "a long, size_a int, i int, b long, size_b int, j int, demand int")
-    pairs = pairs.groupBy("a", "b", "size_a", "size_b", "demand").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
+        pairs = both.mapInArrow(run, "a long, x long, b long, y long, odd long")
+        return pairs.groupBy("a", "x").agg(F.min_by(F.struct("b", "y"), F.struct("odd", "b")).alias("to")).select("a", "x", "to.*")
+    pairs = both.mapInArrow(run, "a long, x long, size_a int, i int, b long, y long, size_b int, j int, demand int")
+    pairs = pairs.groupBy("a", "b", "x", "y", "size_a", "size_b", "demand").agg(F.count("*").alias("n"), F.max("i").alias("i"), F.max("j").alias("j"))
     # Up to the last common shingle, i - n are in a only and j - n in b only; so many at most may be in all.
     only = f"{100 + percent} * ({{0}} - n) <= 100 * {{1}} - {percent} * {{2}}"
-    return pairs.where("n >= demand").where(only.format("i", "size_a", "size_b")).where(only.format("j", "size_b", "size_a")).select("a", "b")
+    return pairs.where("n >= demand").where(only.format("i", "size_a", "size_b")).where(only.format("j", "size_b", "size_a")).select("a", "b", "x", "y")
 
 
 def _members(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
@@ -292,7 +291,7 @@ def _members(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.
     return np.cumsum(count) - count, count, {k: v.to_numpy() for k, v in traits.items()} | {"sketch": sketches}
 
 
-def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> DataFrame:
+def _groups(texts: DataFrame, traits: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``group`` for all nodes that share prefix shingles with others."""
     prefixes = _prefixes(texts, width, percent, _frequencies(texts, width))
     # One shuffle finds the shingles of several documents.  Frequent ones stay out of
@@ -318,21 +317,20 @@ def _groups(texts: DataFrame, names: DataFrame, width: int, percent: int) -> Dat
             break
         pivots = placed.where("size <= reach").groupBy("shingle").agg(F.min_by(F.struct("node", "group", "size", "reach"), F.xxhash64("node", F.lit(k))).alias("pivot"))
         pairs = placed.join(pivots, "shingle").where("group <> pivot.group and size <= pivot.reach and pivot.size <= reach")
-        pairs = pairs.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.count("*").alias("n"))
-        links, many = _similar(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), texts, names, width, percent)
-        groups = _merged(groups, links)
+        pairs = pairs.groupBy(F.col("node").alias("a"), F.col("group").alias("x"), F.struct(F.col("pivot.node").alias("b"), F.col("pivot.group").alias("y")).alias("to"))
+        pairs = pairs.agg(F.count("*").alias("n")).groupBy("a", "x").agg(F.max_by("to", F.struct("n", "to")).alias("to")).select("a", "x", "to.*")
+        groups, many = _linked(groups, pairs, texts, traits, width, percent)
         if not many:
             break
 
     # Close copies may still lie apart, where a single pivot was not close enough to them.
     for k in range(PIVOT_ROUNDS):
-        links, many = _similar(_candidates(rows, groups, names, percent, k), texts, names, width, percent)
-        groups = _merged(groups, links)
+        groups, many = _linked(groups, _candidates(rows, groups, traits, percent, k), texts, traits, width, percent)
         if not many:
             break
 
     # All that is left: pairs in different groups.
-    return _merged(groups, _similar(_candidates(rows, groups, names, percent), texts, names, width, percent)[0])
+    return _linked(groups, _candidates(rows, groups, traits, percent), texts, traits, width, percent)[0]
 
 
 def near_duplicate_groups(
@@ -368,12 +366,13 @@ def _placed(docs: DataFrame, width: int, percent: int, kept: list[str], text: st
         parities = [_parities(x) if len(x) else None for x in sets]
         sketches = [_sketch(x) if len(x) else None for x in sets]
         sizes = pa.array([len(x) for x in sets], pa.int64())
-        return np.arange(len(sets)), [sizes, pa.array(names, pa.int64()), pa.array(parities, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
+        return np.arange(len(sets)), [sizes, pa.array(names, pa.int64()), pa.array(parities, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))]
 
-    columns = "n_shingles long, node long, parities binary, sketch array<long>"
+    columns = "n_shingles long, node long, parities array<long>, sketch array<long>"
     members = stored(map_texts(texts, columns, size, ["_doc", "_id", "_key"], "_text"), "members")
-    names = members.select("node", "_key", F.col("n_shingles").alias("size"), "parities", "sketch")
-    return members.drop("parities", "sketch").join(_groups(texts, names, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    one = F.first(F.struct("_key", F.col("n_shingles").alias("size"), "parities", "sketch")).alias("one")
+    traits = stored(members.where("node is not null").groupBy("node").agg(one).select("node", "one.*"), "traits")
+    return members.drop("parities", "sketch").join(_groups(texts, traits, width, percent), "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

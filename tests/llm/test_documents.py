@@ -108,9 +108,10 @@ def components(rows):
     return Counter((row[0], n, least[group]) for row, (n, group) in zip(rows, groups))
 
 
-@pytest.mark.parametrize("few", [near_duplicates.FEW_PAIRS, 0])
-def test_near_duplicate_groups(docs, monkeypatch, few):
+@pytest.mark.parametrize("few, broadcast", [(near_duplicates.FEW_PAIRS, near_duplicates.BROADCAST_ROWS), (0, 0)])
+def test_near_duplicate_groups(docs, monkeypatch, few, broadcast):
     monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few)  # 0: with pivots
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", broadcast)  # 0: all joins by a shuffle
     got = near_duplicates.near_duplicate_groups(docs).collect()
     assert Counter(map(tuple, got)) == components(documents())
 
