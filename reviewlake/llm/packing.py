@@ -199,12 +199,15 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...] = ("doc
             first[length] += each * times
             offset += each * length
         sequence += times
-    places = pieces.sparkSession.createDataFrame(places, "length int, _from long, _to long, _each int, _sequence long, _offset long")
-    numbered = with_global_index(pieces, [F.col("length"), *[F.col(c) for c in order]], "_number")
+    places = pieces.sparkSession.createDataFrame(places, "length int, first long, end long, each int, sequence long, at long")
+    # The caller's columns travel in one struct, so that none can clash with those made here.
+    keys = {f"key{i}": F.col(c) for i, c in enumerate(order)}
+    rows = pieces.select(F.struct(*kept).alias("piece"), "length", *[c.alias(k) for k, c in keys.items()])
+    numbered = with_global_index(rows, [F.col("length"), *[F.col(k) for k in keys]], "number")
     # A few places for each length: their number is bounded by the capacity, not by the data.
-    placed = numbered.join(F.broadcast(places), "length").where("_number >= _from and _number < _to")
+    placed = numbered.join(F.broadcast(places), "length").where("number >= first and number < end")
     return placed.select(
-        *kept,
-        F.expr("_sequence + (_number - _from) div _each").alias("sequence_id"),
-        F.expr("_offset + (_number - _from) % _each * length").alias("offset"),
+        "piece.*",
+        F.expr("sequence + (number - first) div each").alias("sequence_id"),
+        F.expr("at + (number - first) % each * length").alias("offset"),
     )

@@ -184,6 +184,16 @@ def test_tokens_come_back_from_sequences(docs):
             assert all(p["length"] == 64 for p in parts[1:])
 
 
+def test_packing_leaves_other_columns_alone(spark):
+    others = ["_part", "_row", "_mid", "_n", "_offset", "_number", "number", "first", "end", "each", "sequence", "at", "key0"]
+    rows = [(i, 0, 300 + i, *[f"{c} {i}" for c in others]) for i in range(9)]
+    pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length", *others]).withColumn("length", F.col("length").cast("int"))
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:-2] for r in packed.collect()) == rows
+    assert len({r["sequence_id"] for r in packed.collect()}) == 3
+
+
 def test_packing_is_optimal_on_small_cases():
     def least(sizes, room):  # tries every sequence that a piece could go to
         best = [len(sizes)]
