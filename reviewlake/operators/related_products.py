@@ -1,39 +1,77 @@
 """Products that the same customers reviewed.
 
-Pairs of products are counted customer by customer.  A customer with very many
-products would make the square of their number of pairs, so such *collectors* are
-left out of that count and added afterwards: products with the same collectors
-share a profile, all of a profile stand in the same relation to any other product,
-and so only the first few of each can be among a product's suggestions.
+Products are numbered in order of their ids and dealt into blocks.  Each block gets the
+products of every customer who reviewed one of its own, so the common reviewers of a
+product are counted in one place and only its first few suggestions leave it: pairs of
+products are never stored or shuffled.
+
+A customer with very many products would still make the square of their number of pairs.
+The few most active customers, the *collectors*, are left out of that count and are a bit
+each in a product's number instead: products with the same collectors stand in the same
+relation to any other product, and so only the first few of each set can be suggested.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Customers with more products than this are collectors.
+from reviewlake.operators.positions import with_global_index
+
+# Customers with more products than this may be collectors.
 MANY_PRODUCTS = 500
+# The most collectors there are; there are no more sets of them than fit into so many bits.
+COLLECTORS = 8
+BLOCKS = 128
 
 
 def _best(pairs: DataFrame, group: str, n: int) -> DataFrame:
     """The first ``n`` rows of each ``group``; only so many leave each task."""
-    order = Window.partitionBy(group).orderBy(F.desc("common_reviewers"), "other_product_id")
+    order = Window.partitionBy(group).orderBy(F.desc("common_reviewers"), "other")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
-def _profile_suggestions(profiles: DataFrame, n: int) -> DataFrame:
-    """For each set of collectors, the ``n`` products that share most of them, with their number.
+def _suggestions(block: int, baskets: pa.Table, n: int) -> pa.Table:
+    """The ``n`` first others of each product of ``block``: number, other, common_reviewers.
 
-    ``profiles`` has the ``collectors`` of each product that has any.
+    ``baskets`` has the ``products`` of a customer in each row, a number followed by the bits of its collectors.
     """
-    order = Window.partitionBy("collectors").orderBy("product_id")
-    first = profiles.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
-    sets = profiles.select("collectors").distinct().withColumn("collector", F.explode("collectors"))
-    other = sets.select(F.col("collectors").alias("others"), "collector")
-    common = sets.join(other, "collector").groupBy("collectors", "others").agg(F.count("*").alias("common_reviewers"))
-    first = first.select(F.col("collectors").alias("others"), F.col("product_id").alias("other_product_id"))
-    return _best(common.join(first, "others"), "collectors", n).drop("others", "rank")
+    lists = baskets.column("products").combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    products, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+    each = np.split(products, ends[:-1])
+    own = np.flatnonzero((products >> COLLECTORS) % BLOCKS == block)
+    own = own[np.argsort(products[own], kind="stable")]
+    customers = np.searchsorted(ends, own, side="right")
+    starts = np.flatnonzero(np.diff(products[own], prepend=-1))
+    found = []
+    for product, theirs in zip(products[own[starts]], np.split(customers, starts[1:])):
+        others, common = np.unique(np.concatenate([each[c] for c in theirs]), return_counts=True)
+        common = (common + np.bitwise_count(others & product & ((1 << COLLECTORS) - 1)))[others != product]
+        others = others[others != product]
+        if len(others) > n:  # others are in order, so the first of equals are taken
+            least = np.partition(common, -n)[-n]
+            more = np.flatnonzero(common > least)
+            first = np.concatenate([more, np.flatnonzero(common == least)[: n - len(more)]])
+            others, common = others[first], common[first]
+        found.append((np.full(len(others), product), others, common))
+    columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)]
+    return pa.table([columns[0] >> COLLECTORS, columns[1] >> COLLECTORS, columns[2]], ["number", "other", "common_reviewers"])
+
+
+def _shared_by_collectors(products: DataFrame, n: int) -> DataFrame:
+    """For each product with collectors, the ``n`` others that share most of them: number, other, common_reviewers."""
+    products = products.where("collectors > 0").select("number", "collectors")
+    order = Window.partitionBy("collectors").orderBy("number")
+    # One more than asked for, since a product is among those of its own set.
+    first = products.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n + 1)
+    first = first.select(F.col("number").alias("other"), F.col("collectors").alias("others"))
+    common = products.select("collectors").distinct().crossJoin(F.broadcast(first))
+    common = common.withColumn("common_reviewers", F.expr("cast(bit_count(collectors & others) as long)")).where("common_reviewers > 0")
+    best = F.broadcast(_best(common, "collectors", n + 1).drop("others", "rank"))
+    return products.join(best, "collectors").where("number <> other").select("number", "other", "common_reviewers")
 
 
 def also_reviewed_products(reviews: DataFrame, n: int = 10, many: int = MANY_PRODUCTS) -> DataFrame:
@@ -45,24 +83,21 @@ def also_reviewed_products(reviews: DataFrame, n: int = 10, many: int = MANY_PRO
     if n < 1:
         raise ValueError("n must be at least 1")
     reviewed = reviews.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
-    totals = reviewed.groupBy("customer_id").agg(F.count("*").alias("products"))
-    collectors = totals.where(F.col("products") > many).select("customer_id")
-
-    baskets = reviewed.join(collectors, "customer_id", "left_anti").groupBy("customer_id").agg(F.collect_list("product_id").alias("products"))
-    pairs = baskets.where("size(products) > 1").select("products", F.explode("products").alias("a"))
-    pairs = pairs.select("a", F.explode("products").alias("b")).where("a < b").groupBy("a", "b").agg(F.count("*").alias("common"))
-    pairs = pairs.select(F.inline(F.expr("array(struct(a as product_id, b as other_product_id, common), struct(b as product_id, a as other_product_id, common))")))
-
-    profiles = reviewed.join(collectors, "customer_id", "left_semi").groupBy("product_id")
-    profiles = profiles.agg(F.sort_array(F.collect_list("customer_id")).alias("collectors"))
-    theirs = profiles.toDF("other_product_id", "others")
-    both = F.coalesce(F.size(F.array_intersect("collectors", "others")), F.lit(0))
-    both = F.when(F.col("collectors").isNotNull() & F.col("others").isNotNull(), both).otherwise(0)
-    pairs = pairs.join(profiles, "product_id", "left").join(theirs, "other_product_id", "left")
-    pairs = pairs.select("product_id", "other_product_id", (F.col("common") + both).alias("common_reviewers"))
-
-    # One more than asked for, since a product is among those of its own profile.
-    more = profiles.join(_profile_suggestions(profiles, n + 1), "collectors").where("product_id <> other_product_id")
-    pairs = pairs.unionByName(more.select("product_id", "other_product_id", "common_reviewers"))
-    pairs = pairs.groupBy("product_id", "other_product_id").agg(F.max("common_reviewers").alias("common_reviewers"))
-    return _best(pairs, "product_id", n).select("product_id", "rank", "other_product_id", "common_reviewers")
+    totals = reviewed.groupBy("customer_id").agg(F.count("*").alias("products")).where(F.col("products") > many)
+    collectors = [r[0] for r in totals.orderBy(F.desc("products"), "customer_id").limit(COLLECTORS).collect()]
+    bits = F.lit(0)
+    for k, customer in enumerate(collectors):
+        bits = F.when(F.col("customer_id") == F.lit(customer), 1 << k).otherwise(bits)
+    products = with_global_index(reviewed.groupBy("product_id").agg(F.bit_or(bits).alias("collectors")), [F.col("product_id")], "number")
+
+    numbered = products.select("product_id", (F.col("number") * (1 << COLLECTORS) + F.col("collectors")).alias("product"))
+    baskets = reviewed.where(~F.col("customer_id").isin(collectors)).join(numbered, "product_id")
+    baskets = baskets.groupBy("customer_id").agg(F.collect_list("product").alias("products")).where("size(products) > 1")
+    blocks = F.array_distinct(F.transform("products", lambda p: F.shiftright(p, COLLECTORS) % BLOCKS))
+    dealt = baskets.select(F.explode(blocks).alias("block"), "products").groupBy("block")
+    pairs = dealt.applyInArrow(lambda key, rows: _suggestions(key[0].as_py(), rows, n), "number long, other long, common_reviewers long")
+
+    pairs = pairs.unionByName(_shared_by_collectors(products, n)).groupBy("number", "other").agg(F.max("common_reviewers").alias("common_reviewers"))
+    names = products.select("number", "product_id")
+    found = _best(pairs, "number", n).join(names, "number").join(names.toDF("other", "other_product_id"), "other")
+    return found.select("product_id", "rank", "other_product_id", "common_reviewers")

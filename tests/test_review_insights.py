@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import queries
+from reviewlake.operators import related_products
 from reviewlake.operators.complaints import complaint_words_by_product
 from reviewlake.operators.edit_history import FIELDS, review_edit_history
 from reviewlake.operators.related_products import also_reviewed_products
@@ -34,6 +35,20 @@ def test_related_products(spark, many):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_few_of_many_active_customers_are_collectors(spark, monkeypatch):
+    rng, seen = random.Random(3), []
+    rows = [(c, f"P{p:03}") for c in range(60) for p in rng.sample(range(300), 40)]
+    shared = related_products._shared_by_collectors
+    monkeypatch.setattr(related_products, "_shared_by_collectors", lambda products, n: seen.append(products) or shared(products, n))
+    got = also_reviewed_products(spark.createDataFrame(rows, "customer_id long, product_id string"), 3, 10).collect()
+    by = defaultdict(set)
+    for c, p in rows:
+        by[p].add(c)
+    want = {(a, k + 1, b, -n) for a in by for k, (n, b) in enumerate(sorted((-len(by[a] & by[b]), b) for b in by if b != a and by[a] & by[b])[:3])}
+    assert set(map(tuple, got)) == want
+    assert seen[0].agg(F.bit_or("collectors")).first()[0] == 2**related_products.COLLECTORS - 1
+
+
 def test_pairs_of_a_customer_with_a_third_of_all_rows_are_not_made(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("customer_id"), F.format_string("P%05d", "id").alias("product_id"))
     got = also_reviewed_products(rows, 2).collect()
