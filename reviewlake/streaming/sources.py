@@ -10,14 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.sources.store import HadoopFiles
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A folder (or file) of Parquet files as a stream, a few files per micro-batch.
+# Each micro-batch rereads and rewrites the subfolders its rows fall in, and late rows fall in nearly
+# all of them, so a micro-batch takes in as much as a table can be rewritten for.
+BATCH_BYTES = 2 << 30
 
-    The schema is taken from the files present now and declared to the
-    stream, as Structured Streaming requires.
+
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder (or file) of Parquet files as a stream.
+
+    A micro-batch takes the files that wait, oldest first, up to ``BATCH_BYTES``
+    or to the given number of files.  The schema is taken from the files present
+    now and declared to the stream, as Structured Streaming requires.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if HadoopFiles(spark).is_file(path):
         # A file stream watches folders: watch the file's folder for that name.
         folder, _, name = path.rstrip("/").rpartition("/")

@@ -9,7 +9,8 @@ from reviewlake.plans.incremental import BOARD_COUNTS
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableStore, fresh_folder
 from reviewlake.sources.tables import read_feed
-from reviewlake.streaming.daily_counts import start_daily_counts_stream
+from reviewlake.operators.rankings import top_per_day
+from reviewlake.streaming.daily_counts import DAILY_TOP_PRODUCTS, start_daily_counts_stream, start_daily_top_products_stream
 from reviewlake.streaming.review_table import customer_table, start_customer_table_stream
 from reviewlake.streaming.rollups import start_rollup_stream
 from reviewlake.streaming.sources import parquet_stream, run_to_end
@@ -50,3 +51,12 @@ def test_restarted_streams_equal_batch(spark, sf0001):
     assert spark_rows(store.read(specs.PRODUCT_REVIEWS)) == want_stats
     got = spark_rows(customer_table(store))
     assert len(got) == detail_tables.reviews_by_customer(clean).count()
+
+
+def test_small_files_are_stored_together(spark, sf0001):
+    """A table is rewritten for a fair amount of rows, not for each file."""
+    root = fresh_folder(spark, "test-small-files")
+    read_feed(spark, sf0001).repartition(5).write.parquet(f"{root}/feed")
+    query = start_daily_counts_stream(parquet_stream(spark, f"{root}/feed"), TableStore(spark, f"{root}/store"), f"{root}/checkpoint")
+    run_to_end(query)
+    assert query.lastProgress["batchId"] == 0
