@@ -51,3 +51,20 @@ def test_positions_spread_a_hot_product(hot_reviews):
     assert largest_task_share(positioned, n) < 0.25
     hot = positioned.where(F.col("product_id") == "HOT").agg(F.min("position"), F.max("position"), F.count("*")).first()
     assert tuple(hot) == (1, n // 3, n // 3)
+
+
+def test_answers_about_one_product_come_from_many_tasks(spark):
+    from reviewlake.operators import requests
+
+    reviews = spark.range(2000).selectExpr(
+        "'P' as product_id", "int(id % 2) as star_rating", "format_string('R%05d', id) as review_id", "date'2024-01-01' as review_date",
+        "id as customer_id", "'' as review_body", "true as verified_purchase",
+    )
+    asked = spark.range(40).selectExpr("id as request_id", f"if(id < 30, '{requests.PRODUCT_ROUTE}', '{requests.PRODUCT_STAR_ROUTE}') as route", "'P' as product_id", "1L as star_value", "true as valid")
+    got = requests.answer_product_requests(asked, reviews).selectExpr("*", "spark_partition_id() as task").toPandas()
+    assert len(got) == 30 * 2000 + 10 * 1000
+    assert got.groupby("task").size().max() < len(got) / 3
+    for request, stars in ((3, (0, 1)), (33, (1,))):  # lowest rating first, then the greatest review id
+        own = got[got.request_id == request].sort_values("position")
+        assert own.position.tolist() == list(range(1, len(own) + 1))
+        assert own.review_id.tolist() == [f"R{i:05d}" for star in stars for i in range(1998 + star, -1, -2)]
