@@ -3,12 +3,15 @@
 Labelled documents give preferences: each good one beats each bad one.  The
 model gives every text a score such that the logistic function of a score
 difference is the chance that the higher one is preferred; it is linear in a few
-figures about the characters and words of a text.  A cut at the quantile of the
-labelled scores that equals the share of bad documents turns scores into decisions.
+figures about the characters and words of a text.  All labelled documents and all their
+pairs count: documents with nearly equal scores are summed up together, and the sums of good
+ones are held against those of bad ones.  A cut at the quantile of the labelled scores that
+equals the share of bad documents turns scores into decisions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import add_columns
+from reviewlake.llm.frames import add_columns, stored
 from reviewlake.llm.text import NON_SPACE, Words
+from reviewlake.operators.positions import with_global_index
 
-# Labelled documents that a model learns from at most, picked by a hash of their ids.
-LABELLED_ROWS = 20_000
+# What all pairs together weigh against the penalty on large weights.
 PAIRS = 100_000
+# Scores are summed up in steps of this width, up to so many on each side of the middle.
+_STEP, _STEPS = 0.5, 40
 # The score at which a text counts as good.
 CUT = 0.3
 
@@ -65,48 +70,82 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(figures @ self.weights + self.shift, -500, 500)))
 
 
-def fit(figures: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1.0) -> Ranking:
-    """Learn from rows of figures and whether each is good.
+def _total(known: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The total of ``sums`` over slices of figures and whether each row is good; tasks add theirs up among themselves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("figures").flatten().to_numpy().reshape(batch.num_rows, -1)
+                found = sums(rows, batch.column("quality").to_numpy() == 1)
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+    parts = known.select("figures", "quality").mapInArrow(run, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums))
+    return parts.treeReduce(np.add)
+
+
+def fit(known: DataFrame, pairs: int = PAIRS, penalty: float = 1.0) -> Ranking:
+    """Learn from all rows of ``figures`` and ``quality`` (1 good, 0 bad).
 
     Without both good and bad rows nothing can be learnt, and all texts score 0.5.
     """
-    width, odds = figures.shape[1], np.log(CUT / (1 - CUT))
-    if good.all() or not good.any():
+    width, odds = features(pa.array([""])).shape[1], np.log(CUT / (1 - CUT))
+    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    if len(counts) < 2:
         return Ranking(np.zeros(width), 0.0)
-    scale = figures.std(axis=0)
+    rows = sum(counts.values())
+    mean = _total(known, lambda x, good: x.sum(axis=0)) / rows
+    scale = np.sqrt(_total(known, lambda x, good: ((x - mean) ** 2).sum(axis=0)) / rows)
     scale[scale < 1e-9] = np.inf
-    random = np.random.default_rng(0)
-    winners, losers = (random.choice(np.flatnonzero(x), pairs) for x in (good, ~good))
-    gaps = (figures[winners] - figures[losers]) / scale
-    weights = np.zeros(width)
-    for _ in range(25):  # Newton's method on the logistic loss of the gaps
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        slope = gaps.T @ lost - penalty * weights
-        bend = (gaps * (lost * (1 - lost))[:, None]).T @ gaps + penalty * np.eye(width)
-        step = np.linalg.solve(bend, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+    weights, each = np.zeros(width), pairs / (counts[0] * counts[1])
+    for _ in range(25):  # Newton's method on the logistic loss of all pairs
+
+        def sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            """For bad and good rows of each step of the scores: their number, and the sums of figures and of their products."""
+            x = np.column_stack([np.ones(len(x)), (x - mean) / scale])
+            step = np.clip(np.round(x[:, 1:] @ weights / _STEP), -_STEPS, _STEPS).astype(int) + _STEPS
+            total = np.zeros((2, 2 * _STEPS + 1, width + 1, width + 1))
+            place = good * (2 * _STEPS + 1) + step
+            for p in np.unique(place):
+                some = x[place == p]
+                total.reshape(-1, width + 1, width + 1)[p] += some.T @ some
+            return total.ravel()
+
+        total = _total(known, sums).reshape(2, -1, width + 1, width + 1)
+        (bad_n, good_n), (bad, good) = total[:, :, 0, 0], total[:, :, 0, 1:]
+        bad_at, good_at = (x @ weights / np.maximum(n, 1) for x, n in ((bad, bad_n), (good, good_n)))
+        lost = each / (1 + np.exp(np.clip(good_at[:, None] - bad_at, -500, 500)))
+        curve = lost * (1 - lost / each)
+        slope = (lost @ bad_n) @ good - (good_n @ lost) @ bad - penalty * weights
+        # The products of all gaps between a good and a bad row, from the sums of both.
+        mixed = good.T @ curve @ bad
+        bend = np.tensordot(curve @ bad_n, total[1, :, 1:, 1:], 1) + np.tensordot(good_n @ curve, total[0, :, 1:, 1:], 1) - mixed - mixed.T
+        step = np.linalg.solve(bend + penalty * np.eye(width), slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
             break
     weights = weights / scale
-    scores = figures @ weights
+    products = F.zip_with("figures", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    scores = known.select(F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
     # Between the neighbours of the quantile, so that neither side is cut at its own score.
-    cut = np.quantile(scores, 1 - good.mean(), method="midpoint")
-    return Ranking(weights, float(odds - cut))
+    places = with_global_index(scores, [F.col("score")], "place").where(F.col("place").isin(counts[0] - 1, counts[0]))
+    return Ranking(weights, float(odds - places.agg(F.avg("score")).first()[0]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, text: str = "text", doc_id: str = "doc_id") -> Ranking:
-    """A model of ``labels.quality`` (1 good, 0 bad; others are left out) from at most ``rows`` documents."""
-    picked = labels.where("quality in (0, 1)").select(F.col(doc_id).alias("_id"), "quality").where("_id is not null")
-    picked = picked.orderBy(F.xxhash64("_id"), "_id", "quality").limit(rows)  # so many rows at most are broadcast
-    known = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where("_text is not null").join(F.broadcast(picked), "_id")
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Ranking:
+    """A model of ``labels.quality`` (1 good, 0 bad; others are left out) from all labelled documents."""
+    picked = labels.where("quality in (0, 1)").select(F.col(doc_id).alias("_id"), F.col("quality").cast("int").alias("quality"))
+    known = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where("_text is not null")
 
     def figures(piece: pa.RecordBatch) -> list:
         return [pa.array(list(features(piece.column("_text"))), pa.list_(pa.float64()))]
 
-    found = add_columns(known, "figures array<double>", figures, ["_id", "quality"], "_text").orderBy("_id", "quality").toPandas()
-    if not len(found):
-        return fit(features(pa.array([""])), np.array([True]))
-    return fit(np.stack(found["figures"].to_numpy()), found["quality"].to_numpy() == 1)
+    # Figures are small, so they are joined with the labels instead of the texts.
+    known = add_columns(known, "figures array<double>", figures, ["_id"], "_text").join(picked, "_id")
+    return fit(stored(known.select("figures", "quality"), "figures"))
 
 
 def score(docs: DataFrame, model: Ranking, keep: list[str] | None = None, text: str = "text") -> DataFrame:

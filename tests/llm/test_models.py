@@ -121,6 +121,19 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert {r.score for r in quality.score(odd, quality.learn(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_every_labelled_document_counts(spark):
+    """Made-up figures: one good row among 30,000 bad ones has the only mark, and weights are those of all pairs."""
+    width = quality.features(pa.array([""])).shape[1]
+    rows = spark.range(30_001).selectExpr(f"transform(sequence(1, {width}), i -> double(if(i = 1, int(id = 17777), if(i = 2, int(id % 2), 0)))) as figures", "int(id = 17777) as quality")
+    model = quality.fit(rows)
+    x = np.array([[1.0, 1.0], [0.0, 0.0], [0.0, 1.0]])  # the good row, and the bad ones: 15,001 and 14,999
+    n, scale = np.array([15_001, 14_999]), np.array([np.sqrt(30_000) / 30_001, 0.5])
+    gaps, weights = (x[:1] - x[1:]) / scale, model.weights[:2] * scale
+    lost = n * quality.PAIRS / n.sum() / (1 + np.exp(gaps @ weights))
+    assert gaps.T @ lost == pytest.approx(weights, abs=0.05)  # where the loss of all pairs is least
+    assert model.scores(np.eye(width)[:1] * 1.0)[0] > quality.CUT > model.scores(np.zeros((1, width)))[0]
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     model = language.learn(docs.where("doc_id % 3 <> 0"), 300)
