@@ -70,9 +70,11 @@ def start_daily_top_products_stream(
         batch = batch.select(*BOARD_COUNTS.columns).cache()
         try:
             store.upsert(batch, BOARD_COUNTS, loaded_unique=True)
-            # Bounded by the days of the calendar, whatever the batch holds.
-            touched = F.broadcast(batch.select("review_date").distinct())
-            months = [r[0] for r in touched.select(F.date_format("review_date", "yyyy-MM")).distinct().collect()]
+            # Bounded by the days of the calendar, whatever the batch holds.  As a list of their own, they
+            # can be joined again and again without the running counts being computed anew.
+            days = batch.select("review_date").distinct().collect()
+            touched = F.broadcast(batch.sparkSession.createDataFrame(days, "review_date date"))
+            months = {f"{day:%Y-%m}" for (day,) in days}
             day_counts = (
                 store.read_months(BOARD_COUNTS, months)
                 .where(F.col("board") == "products")

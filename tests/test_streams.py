@@ -8,7 +8,7 @@ from reviewlake.operators import aggregates, cleaning, detail_tables
 from reviewlake.plans.incremental import BOARD_COUNTS
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableStore, fresh_folder
-from reviewlake.sources.tables import read_feed
+from reviewlake.sources.tables import RAW_REVIEW_SCHEMA, read_feed
 from reviewlake.operators.rankings import top_per_day
 from reviewlake.streaming.daily_counts import DAILY_TOP_PRODUCTS, start_daily_counts_stream, start_daily_top_products_stream
 from reviewlake.streaming.review_table import customer_table, start_customer_table_stream
@@ -60,3 +60,17 @@ def test_small_files_are_stored_together(spark, sf0001):
     query = start_daily_counts_stream(parquet_stream(spark, f"{root}/feed"), TableStore(spark, f"{root}/store"), f"{root}/checkpoint")
     run_to_end(query)
     assert query.lastProgress["batchId"] == 0
+
+
+def test_top_products_count_each_micro_batch_once(spark):
+    """Ranking the days of a micro-batch reads its counts; it does not update the running counts again."""
+    root = fresh_folder(spark, "test-top-products")
+    # Reviews made up for this test: product P0 has one, P1 two, P2 three.
+    rows = [(f"R{p}{i}", f"P{p}", "7", "5", "2024-01-02", "1", "fine") for p in range(3) for i in range(p + 1)]
+    spark.createDataFrame(rows, RAW_REVIEW_SCHEMA).coalesce(1).write.parquet(f"{root}/feed")
+    store = TableStore(spark, f"{root}/store")
+    query = start_daily_top_products_stream(parquet_stream(spark, f"{root}/feed"), store, f"{root}/checkpoint")
+    run_to_end(query)
+    ranked = store.read(DAILY_TOP_PRODUCTS).orderBy("rank").select("rank", "product_id", "review_count").collect()
+    assert [tuple(r) for r in ranked] == [(1, "P2", 3), (2, "P1", 2), (3, "P0", 1)]
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 3
