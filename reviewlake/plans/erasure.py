@@ -47,6 +47,13 @@ def _changed(before: DataFrame, after: DataFrame, spec) -> int:
     return before.alias("old").join(after.alias("new"), keys).where(~same).count()
 
 
+def _sized(keys: DataFrame) -> DataFrame:
+    """``keys``, kept and counted, so that Spark knows how few they are and need not shuffle all reviews to meet them."""
+    keys = keys.persist()
+    keys.count()
+    return keys
+
+
 def erase_customers(raw: DataFrame, store: TableStore, customers: DataFrame) -> DataFrame:
     """Remove the reviews of ``customers`` (one column of numbers) from all nine tables of ``store``.
 
@@ -55,16 +62,16 @@ def erase_customers(raw: DataFrame, store: TableStore, customers: DataFrame) ->
     Rows without a readable customer number stay; unknown customers change nothing, and neither does erasing twice.
     """
     (column,) = customers.columns
-    customers = customers.select(F.col(column).cast("long").alias("_erased")).distinct()
+    customers = _sized(customers.select(F.col(column).cast("long").alias("_erased")).distinct())
     theirs = text_to_long(F.col("customer_id")) == F.col("_erased")
     gone = raw.join(customers, theirs, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     remaining, found = raw.join(customers, theirs, "left_anti"), []
     try:
         for spec, clean, build, groups in _TABLES:
             groups = list(groups)
-            touched = build(clean(gone)).select(*groups).distinct().persist()
+            touched = _sized(build(clean(gone)).select(*groups).distinct())
             before = store.read(spec).join(touched, groups, "left_semi").persist(StorageLevel.DISK_ONLY)
-            after = build(clean(remaining)).join(touched, groups, "left_semi").persist(StorageLevel.DISK_ONLY)
+            after = build(clean(remaining).join(touched, groups, "left_semi")).persist(StorageLevel.DISK_ONLY)
             rows, fewer = store.row_count(spec), before.count() - after.count()
             found.append((spec.name, rows, rows - fewer, _changed(before, after, spec)))
             store.replace_groups(after, spec, touched)
@@ -72,4 +79,5 @@ def erase_customers(raw: DataFrame, store: TableStore, customers: DataFrame) ->
                 df.unpersist()
     finally:
         gone.unpersist()
+        customers.unpersist()
     return store.spark.createDataFrame(found, "table_name string, rows_before long, rows_after long, rows_changed long")

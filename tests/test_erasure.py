@@ -9,7 +9,7 @@ from reviewlake.plans import jobs
 from reviewlake.plans.erasure import erase_customers
 from reviewlake.sources import specs
 from reviewlake.sources.store import TableStore, fresh_folder
-from reviewlake.sources.tables import read_feed
+from reviewlake.sources.tables import RAW_REVIEW_SCHEMA, read_feed
 from tests.compare import spark_rows
 
 
@@ -37,3 +37,22 @@ def test_erased_customers_leave_no_trace(spark, sf0001):
 
     again = erase_customers(raw, store, customers).collect()
     assert all(r.rows_before == r.rows_after and r.rows_changed == 0 for r in again)
+
+
+def test_few_customers_are_erased_without_dealing_out_all_reviews(spark):
+    """Short lists of customers and groups go to the reviews; the reviews are not sorted to meet them."""
+    # Reviews made up for this test.
+    rows = [(f"R{i}", f"P{i % 3}", str(i % 4), "5", "2024-01-02", "1", "fine") for i in range(12)]
+    raw, plans = spark.createDataFrame(rows, RAW_REVIEW_SCHEMA), {}
+
+    class Watched(TableStore):
+        def replace_groups(self, rows, spec, touched):
+            plans[spec.name] = rows._jdf.queryExecution().toString()
+            super().replace_groups(rows, spec, touched)
+
+    store = Watched(spark, fresh_folder(spark, "test-store"))
+    jobs.full_refresh(raw, store)
+    erase_customers(raw, store, spark.createDataFrame([(1,)], "customer_id long"))
+    assert store.read(specs.REVIEWS_BY_PRODUCT).count() == 9
+    assert len(plans) == len(specs.ALL_TABLES)
+    assert [name for name, plan in plans.items() if "SortMergeJoin" in plan] == []
