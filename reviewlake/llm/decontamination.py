@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import add_columns, stored
+from reviewlake.llm.frames import add_columns, stored, text_apart, text_back
 from reviewlake.llm.text import ALPHANUMERIC, Words
 
 # Text of the items whose n-grams are broadcast at once; they take about 60 times as much memory.
@@ -149,9 +149,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, n: int = 10, remove: str =
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is documents or spans, not {remove!r}")
-    whole = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    found = find_overlaps(whole, items, n, ["_row", "_text"][: 1 + (remove == "spans")], "_text", **options)
+    found = find_overlaps(text_apart(docs, text), items, n, text="_text", **options)
     if remove == "documents":
-        return found.where("n_hit = 0").select("_row.*")
+        return text_back(found.where("n_hit = 0"), docs, text)
     clean = add_columns(found, "_clean string", _cut, ["_row"], "_text")
-    return clean.select(*[F.col("_clean").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
+    return clean.select(*[F.col("_clean").alias(c) if c.lower() == text.lower() else F.col("_row")[c].alias(c) for c in docs.columns])

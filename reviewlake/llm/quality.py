@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import add_columns, stored
+from reviewlake.llm.frames import add_columns, stored, text_apart, text_back
 from reviewlake.llm.text import NON_SPACE, Words
 from reviewlake.operators.positions import with_global_index
 
@@ -159,5 +159,5 @@ def score(docs: DataFrame, model: Ranking, keep: list[str] | None = None, text:
 
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents that a model learnt from ``labels`` does not reject."""
-    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    return score(rows, learn(docs, labels, text=text, doc_id=doc_id), ["_row"], "_text").where(F.col("score") >= CUT).select("_row.*")
+    scored = score(text_apart(docs, text), learn(docs, labels, text=text, doc_id=doc_id), text="_text")
+    return text_back(scored.where(F.col("score") >= CUT), docs, text)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.frames import add_columns, map_texts, stored
+from reviewlake.llm.frames import add_columns, map_texts, stored, text_apart
 from reviewlake.llm.text import NON_SPACE, Words
 
 _SEEDS = "anchor long, stretch long, first int, n int"
@@ -156,6 +156,6 @@ def remove_repeats(docs: DataFrame, n: int = 50, k: int = 20, text: str = "text"
 
     Documents that had no words stay.  Columns stay as they are, but for the text.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_own_id"), F.col(text).alias("_own_text"))
+    rows = text_apart(docs, text).select("_row", F.col("_row")[doc_id].alias("_own_id"), F.col("_text").alias("_own_text"))
     left = drop_repeats(rows, n, k, ["_row"], "_own_text", "_own_id").where("n_removed < n_words or n_words = 0")
-    return left.select(*[F.col("clean_text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
+    return left.select(*[F.col("clean_text").alias(c) if c.lower() == text.lower() else F.col("_row")[c].alias(c) for c in docs.columns])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, near_duplicates, packing, sharding, substring_dedup
+from reviewlake.llm import decontamination, frames, near_duplicates, packing, quality, sharding, substring_dedup
 from tests.llm.rows import SCHEMA, documents
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -263,6 +263,21 @@ def test_repeated_passages_leave_text_between(spark):
     assert [tuple(r) for r in left.select("doc_id", F.col("text")).collect()] == [(1, "a b c d"), (2, "x\n y"), (4, "")]
 
 
+def test_whole_rows_take_their_text_to_python_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "first marked text", "x"), (2, "second marked text", None)], "doc_id long, Text string, more string")
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, "not in there")], "item_id long, text string")
+    sent = []
+    for module in (decontamination, quality, substring_dedup):
+        monkeypatch.setattr(module, "add_columns", lambda df, *a, **b: sent.append(df) or frames.add_columns(df, *a, **b))
+    for left in (quality.keep_good(rows, labels), substring_dedup.remove_repeats(rows, 3, 2), decontamination.decontaminate(rows, items)):
+        assert left.columns == rows.columns
+        assert sorted(left.collect()) == sorted(rows.collect())
+    assert len(sent) == 4
+    for df in sent:
+        assert all(r[0].count("marked") == 1 for r in df.select(F.to_json(F.struct("*"))).collect())
+
+
 @pytest.mark.parametrize("text", ["\n" * 2_000_000, "a" + " " * 2_000_000 + "b", "x" + "\u3000\x85" * 700 + "\x1c y", " " * 1500 + "\n"])
 def test_long_white_space_is_encoded(spark, text):
     from tokenizers import Tokenizer
